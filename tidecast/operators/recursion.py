@@ -133,4 +133,8 @@ def recursive_forecast(seed: DataFrame, keys: Sequence[str], predictor: Predicto
     zero = F.struct(F.array().cast("array<double>").alias("preds"),
                     F.array().cast(f"array<{row_type}>").alias("out"))
     folded = seed.select(*keys, *keep, F.aggregate(steps, zero, merge)["out"].alias("_out"))
-    return folded.select(*keys, *keep, F.inline("_out"))
+    # inline_outer: the optimizer infers no filter from an outer generator, so
+    # the fold is evaluated once per series instead of being copied into a
+    # size() > 0 predicate; the null row of an empty horizon is dropped after.
+    return folded.select(*keys, *keep, F.inline_outer("_out")).filter(
+        F.col("step").isNotNull())
