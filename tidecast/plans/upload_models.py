@@ -312,3 +312,49 @@ def run_stacked_ensemble_forecast(spark: SparkSession, tables_dir: str, out_path
     """Write the blended forecast as headered CSV, apart from the base forecasts."""
     fc = stacked_ensemble_forecast(spark, tables_dir)
     export_csv(fc.select("upload_id", "step", "date", "blend"), out_path, ["upload_id", "step"])
+
+
+# ------------------------------------------------------------ fit registry
+
+BOOSTED_PARAMS_SCHEMA = ("base double, feature array<int>, threshold array<double>, "
+                         "leaf array<double>")
+SCALER_PARAMS_SCHEMA = "mean array<double>, scale array<double>, train_rows bigint"
+
+
+def scaler_arrays(features: DataFrame) -> DataFrame:
+    """Each upload's training scaler as arrays in model-input order."""
+    long = U.scaler_fit(features)
+    pos = F.array_position(F.array(*[F.lit(c) for c in INPUTS]), F.col("feature"))
+    agg = long.groupBy("upload_id").agg(
+        F.sort_array(F.collect_list(F.struct(pos.alias("i"), "mean", "scale"))).alias("s"),
+        F.first("train_rows").alias("train_rows"))
+    return agg.select("upload_id", F.col("s.mean").alias("mean"),
+                      F.col("s.scale").alias("scale"), "train_rows")
+
+
+def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save every upload's boosted trees and input scaler in a fit registry,
+    load the latest boosted fit per upload back, and score the holdout with
+    the loaded trees: the round trip a later scoring job relies on."""
+    from tidecast.session import state_dir
+    from tidecast.sources.registry import load_fit, save_fit
+    import uuid
+
+    feats = U.upload_feature_table(spark, tables_dir).persist()
+    root = state_dir(spark, f"model_fit_registry/{uuid.uuid4().hex}")
+    save_fit(boosted_fits(feats), root, "boosted", "upload_id",
+             ["base", "feature", "threshold", "leaf"], INPUTS)
+    save_fit(scaler_arrays(feats), root, "scaler", "upload_id",
+             ["mean", "scale", "train_rows"], INPUTS)
+    loaded = load_fit(spark, root, "boosted", BOOSTED_PARAMS_SCHEMA).withColumnRenamed(
+        "series", "upload_id")
+    test = labelled_features(feats).filter("in_test").join(loaded, "upload_id")
+    pred = boosted_column(F.array(*[F.col(c).cast("double") for c in INPUTS]),
+                          F.col("feature"), F.col("threshold"), F.col("leaf"), F.col("base"),
+                          BOOSTED_DEPTH, BOOSTED_RATE)
+    scored = test.select("upload_id", "date", "row_no", F.col("sales").alias("actual"),
+                         pred.alias("prediction"))
+    m = backtest_metrics(scored, U.KEYS, U.ORDER, metrics=("rmse",))
+    info = loaded.select("upload_id", "family", "experiment", "fitted_at",
+                         (F.size("leaf") / 2 ** BOOSTED_DEPTH).cast("int").alias("trees"))
+    return info.join(m, "upload_id")
