@@ -9,36 +9,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.operators.metrics import backtest_metrics
-from tidecast.operators.stacking import (
-    align_predictions,
-    attach_actuals,
-    blend_weights,
-    fit_and_blend,
-    union_predictions,
-)
+from tidecast.operators.stacking import blend_weights, fit_and_blend
 from tidecast.plans.retail import store_weekly_rows
 
 KEYS = ["store", "dept"]
-FAMILIES = ["lag1", "lag7"]
 
 
 def aligned_stand_in_bases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both stand-in families and the actual per series and date. The two
+    families are columns of the same ordered rows, so they are aligned by one
+    projection (one scan, one shuffle) rather than by a union and a pivot."""
     sw = store_weekly_rows(spark, tables_dir).withColumn(
         "actual", F.coalesce(F.col("weekly_sales"), F.lit(0.0)))
     order = ["date", "actual", "is_holiday"]
     w = Window.partitionBy(*KEYS).orderBy(*order)
-    rows = sw.withColumns({"p1": F.lag("actual", 1).over(w), "p7": F.lag("actual", 7).over(w),
+    rows = sw.withColumns({"lag1": F.lag("actual", 1).over(w),
+                           "lag7": F.lag("actual", 7).over(w),
                            "_rn": F.row_number().over(
                                Window.partitionBy(*KEYS, "date").orderBy(*order[1:]))})
-    first = rows.filter("_rn = 1")
-    long = union_predictions({
-        "lag1": [first.select(*KEYS, "date", F.col("p1").alias("prediction"))
-                 .filter(F.col("prediction").isNotNull())],
-        "lag7": [first.select(*KEYS, "date", F.col("p7").alias("prediction"))
-                 .filter(F.col("prediction").isNotNull())],
-    })
-    aligned = align_predictions(long, KEYS, FAMILIES)
-    return attach_actuals(aligned, first, KEYS).select(*KEYS, "date", "lag1", "lag7", "actual")
+    first = rows.filter((F.col("_rn") == 1)
+                        & (F.col("lag1").isNotNull() | F.col("lag7").isNotNull()))
+    return first.select(*KEYS, "date", "lag1", "lag7", "actual")
 
 
 def base_prediction_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
