@@ -107,3 +107,14 @@ def test_upload_models_end_to_end(spark):
     blended = M.stacked_blend(feats, boosted, seasonal)
     st = {r.upload_id: r for r in M.stacked_evaluation(blended).collect()}
     assert st["planted"].fit_rows == 48 and st["planted"].test_rows == 12
+
+
+def test_boosted_forecast_numpy_fold_equals_column_fold(spark):
+    feats = _planted_uploads(spark).persist()
+    fits = M.boosted_fits(feats)
+    a = {(r.upload_id, r.step): r for r in M.boosted_forecast_frame(feats, fits).collect()}
+    b = {(r.upload_id, r.step): r for r in M.boosted_forecast_columns(feats, fits).collect()}
+    assert a.keys() == b.keys() and len(a) == 28
+    for k in a:
+        assert a[k].date == b[k].date
+        assert a[k].prediction == pytest.approx(b[k].prediction, rel=1e-9, abs=1e-9)

@@ -25,8 +25,8 @@ _ELSE = re.compile(r"^Else \(feature (\d+) > (\S+)\)$")
 _LEAF = re.compile(r"^Predict: (\S+)$")
 
 
-def fit_pooled(train: DataFrame, inputs: Sequence[str], label: str, max_iter: int = 40,
-               max_depth: int = 5, step_size: float = 0.1, seed: int = 7) -> GBTRegressionModel:
+def fit_pooled(train: DataFrame, inputs: Sequence[str], label: str, max_iter: int = 20,
+               max_depth: int = 4, step_size: float = 0.2, seed: int = 7) -> GBTRegressionModel:
     """Fit one GBT model on ``train`` (the inputs as double columns)."""
     assembled = VectorAssembler(inputCols=list(inputs), outputCol="features",
                                 handleInvalid="keep").transform(

@@ -25,6 +25,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,3 +141,27 @@ def recursive_forecast(seed: DataFrame, keys: Sequence[str], predictor: Predicto
     # size() > 0 predicate; the null row of an empty horizon is dropped after.
     return folded.select(*keys, *keep, F.inline_outer("_out")).filter(
         F.col("step").isNotNull())
+
+
+def recursive_forecast_np(recent: Sequence[float], last_date: pd.Timestamp, horizon: int,
+                          predict: Callable[[np.ndarray], float], step_days: int = 1,
+                          extra: Sequence[float] = (0.0, 0.0)) -> list[dict]:
+    """The aligned recursion for one series in NumPy, for predictors that are
+    cheap to evaluate on a vector but costly as a Column (large tree
+    ensembles). Inputs per step, in model order: lag_1..lag_7, prev_sales,
+    prev_pct_change, prev_movement, the calendar parts of the step's date,
+    then ``extra``. Used inside grouped tasks, one series per call."""
+    hist = list(recent)
+    rows = []
+    for step in range(1, horizon + 1):
+        lags = [hist[k] if k < len(hist) else 0.0 for k in range(7)]
+        l1, l2 = lags[0], lags[1]
+        pct = 0.0 if l2 == 0 else (l1 / l2 - 1.0) * 100.0
+        day = last_date + pd.Timedelta(days=step * step_days)
+        x = np.array(lags + [l1, pct, float(np.sign(l1 - l2)), float(day.weekday()),
+                             float(day.quarter), float(day.month), float(day.year),
+                             float(day.dayofyear), *extra], dtype=float)
+        pred = float(predict(x))
+        rows.append({"step": step, "date": day.date(), "prediction": pred})
+        hist.insert(0, pred)
+    return rows

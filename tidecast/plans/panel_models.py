@@ -29,6 +29,7 @@ from tidecast.operators.metrics import backtest_metrics
 from tidecast.operators.recursion import latest_observations, recursive_forecast
 from tidecast.operators.splits import floor_share, order_series
 from tidecast.plans import retail
+from tidecast.session import fit_partitions, materialize
 from tidecast.sources.sinks import write_by_key
 
 LAGS = [f"lag_{k}" for k in range(1, 8)]
@@ -172,7 +173,9 @@ def seasonal_series_fits(series: DataFrame, regressors=()) -> DataFrame:
                           F.datediff("date", F.lit(EPOCH)).cast("double").alias("day_number"),
                           F.col("y").cast("double").alias("y"),
                           *[F.col(c).cast("double").alias(c) for c in regressors])
-    return frame.groupBy("key").applyInPandas(_fit_series_group(list(regressors)), FIT_SCHEMA)
+    frame = frame.repartition(fit_partitions(frame.sparkSession), "key")
+    return materialize(frame.groupBy("key").applyInPandas(_fit_series_group(list(regressors)),
+                                                          FIT_SCHEMA))
 
 
 def _with_interval(df: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ Column expressions inside the recursion fold, JVM-side.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.models.gbm import boosted_column, fit_boosted, importance
+from tidecast.models.gbm import boosted_column, fit_boosted, importance, predict_one
 from tidecast.models.seasonal import (
     PARAMS_SCHEMA,
     Z95,
@@ -23,7 +24,11 @@ from tidecast.models.seasonal import (
     seasonal_column,
 )
 from tidecast.operators.metrics import backtest_metrics
-from tidecast.operators.recursion import latest_observations, recursive_forecast
+from tidecast.operators.recursion import (
+    latest_observations,
+    recursive_forecast,
+    recursive_forecast_np,
+)
 from tidecast.operators.splits import floor_share
 from tidecast.operators.stacking import (
     align_predictions,
@@ -32,6 +37,7 @@ from tidecast.operators.stacking import (
     union_predictions,
 )
 from tidecast.plans import uploads as U
+from tidecast.session import fit_partitions, materialize
 from tidecast.sources.sinks import export_csv
 
 INPUTS = U.MODEL_INPUTS
@@ -102,7 +108,9 @@ def _fit_boosted_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def boosted_fits(features: DataFrame) -> DataFrame:
     """One fitted tree ensemble per upload that has rows in all three splits."""
     frame = _model_frame(features).filter("all_splits")
-    return frame.groupBy("upload_id").applyInPandas(_fit_boosted_group, BOOSTED_SCHEMA)
+    frame = frame.repartition(fit_partitions(frame.sparkSession), "upload_id")
+    return materialize(frame.groupBy("upload_id").applyInPandas(_fit_boosted_group,
+                                                                BOOSTED_SCHEMA))
 
 
 def _test_predictions(fits: DataFrame, features: DataFrame, pred_col: str = "test_pred",
@@ -150,8 +158,44 @@ def _zero_signals() -> dict:
     return {"temperature": F.lit(0.0), "promo": F.lit(0.0)}
 
 
+FORECAST_SCHEMA = "upload_id string, step int, date date, prediction double"
+
+
+def _boosted_forecast_group(horizon: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = pdf.iloc[0]
+        n_int, n_leaf = 2 ** BOOSTED_DEPTH - 1, 2 ** BOOSTED_DEPTH
+        feature = np.asarray(r["feature"], dtype=np.int64).reshape(-1, n_int)
+        threshold = np.asarray(r["threshold"], dtype=float).reshape(-1, n_int)
+        leaf = np.asarray(r["leaf"], dtype=float).reshape(-1, n_leaf)
+
+        def predict(x):
+            return predict_one(feature, threshold, leaf, float(r["base"]), BOOSTED_DEPTH,
+                               BOOSTED_RATE, x)
+
+        rows = recursive_forecast_np(list(r["recent"]), pd.Timestamp(r["last_date"]), horizon,
+                                     predict)
+        return pd.DataFrame([{"upload_id": r["upload_id"], **row} for row in rows])
+    return run
+
+
 def boosted_forecast_frame(features: DataFrame, fits: DataFrame,
                            horizon: int = 14) -> DataFrame:
+    """Recursive forecast with each upload's trees. The horizon is folded in
+    one grouped task per upload, all trees evaluated at once per step with
+    NumPy (the same step inputs as :func:`recursive_forecast`, aligned state,
+    with temperature and promo as 0)."""
+    seeds = latest_observations(features, U.KEYS, U.ORDER).join(
+        fits.select("upload_id", "base", "feature", "threshold", "leaf"), "upload_id")
+    seeds = seeds.repartition(fit_partitions(seeds.sparkSession), "upload_id")
+    return seeds.groupBy("upload_id").applyInPandas(_boosted_forecast_group(horizon),
+                                                    FORECAST_SCHEMA)
+
+
+def boosted_forecast_columns(features: DataFrame, fits: DataFrame,
+                             horizon: int = 14) -> DataFrame:
+    """The same forecast evaluated JVM-side: the trees as a Column expression
+    inside the Spark recursion fold."""
     seeds = latest_observations(features, U.KEYS, U.ORDER).join(
         fits.select("upload_id", "base", "feature", "threshold", "leaf"), "upload_id")
 
@@ -202,7 +246,9 @@ def seasonal_fits(features: DataFrame) -> DataFrame:
     frame = _model_frame(features)
     frame = frame.withColumn("_has_train", F.max((~F.col("in_test")).cast("int")).over(
         Window.partitionBy("upload_id")) > 0).filter("_has_train").drop("_has_train")
-    return frame.groupBy("upload_id").applyInPandas(_fit_seasonal_group, SEASONAL_SCHEMA)
+    frame = frame.repartition(fit_partitions(frame.sparkSession), "upload_id")
+    return materialize(frame.groupBy("upload_id").applyInPandas(_fit_seasonal_group,
+                                                                SEASONAL_SCHEMA))
 
 
 def seasonal_evaluation(features: DataFrame, fits: DataFrame) -> DataFrame:
@@ -285,7 +331,7 @@ def stacked_evaluation(blended: DataFrame) -> DataFrame:
 def stacked_ensemble_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares blend of the boosted and seasonal holdout predictions per
     upload on their first 80%, scored on the rest."""
-    feats = U.upload_feature_table(spark, tables_dir).persist()
+    feats = materialize(U.upload_feature_table(spark, tables_dir))
     return stacked_evaluation(stacked_blend(feats, boosted_fits(feats), seasonal_fits(feats)))
 
 
@@ -293,9 +339,9 @@ def stacked_ensemble_forecast(spark: SparkSession, tables_dir: str,
                               horizon: int = 14) -> DataFrame:
     """Both families' forecasts aligned by step and blended with the upload's
     stacking weights; the blend is never fed back into either model."""
-    feats = U.upload_feature_table(spark, tables_dir).persist()
-    boosted = boosted_fits(feats).persist()
-    seasonal = seasonal_fits(feats).persist()
+    feats = materialize(U.upload_feature_table(spark, tables_dir))
+    boosted = boosted_fits(feats)
+    seasonal = seasonal_fits(feats)
     weights = blend_weights(stacked_blend(feats, boosted, seasonal), U.KEYS, "boosted",
                             "seasonal")
     bf = boosted_forecast_frame(feats, boosted, horizon).withColumnRenamed("prediction",
@@ -340,7 +386,7 @@ def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidecast.sources.registry import load_fit, save_fit
     import uuid
 
-    feats = U.upload_feature_table(spark, tables_dir).persist()
+    feats = materialize(U.upload_feature_table(spark, tables_dir))
     root = state_dir(spark, f"model_fit_registry/{uuid.uuid4().hex}")
     save_fit(boosted_fits(feats), root, "boosted", "upload_id",
              ["base", "feature", "threshold", "leaf"], INPUTS)

@@ -66,3 +66,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the session's checkpoint folder: later uses read the saved result, and a
+    lost executor does not force the whole plan (e.g. a model fit) to rerun."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions for grouped model fits: enough tasks to keep every core busy
+    even though each group is small in bytes (adaptive execution sizes
+    partitions by bytes, which undercounts per-group Python work)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * 4, shuffle)
