@@ -472,3 +472,48 @@ SELECT l.upload_id, feature, avg(v) AS mean,
   any_value(tr.train_rows)::BIGINT AS train_rows
 FROM long l JOIN tr USING (upload_id)
 GROUP BY l.upload_id, feature"""
+
+
+# ------------------------------------------------------------------ writers
+
+
+def run_upload_feature_table(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the feature table partitioned by upload. A run replaces exactly
+    the partitions of the uploads it read: accepted uploads get their new
+    rows, rejected uploads a single marker row (null ``row_no``) in place of
+    any earlier rows, so no later reader sees rows of a rejected upload.
+    Rerunning after a stop rewrites the same partitions with the same rows."""
+    from tidecast.sources.sinks import replace_partitions
+    raw = read_uploads(spark, tables_dir)
+    feats = feature_table(raw)
+    report = validation_report(raw)
+    markers = report.filter(~F.col("accepted")).select("upload_id")
+    out = feats.unionByName(markers, allowMissingColumns=True)
+    replace_partitions(out, out_path, ["upload_id"])
+
+
+def load_feature_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored feature table without the markers of rejected uploads."""
+    return spark.read.parquet(path).filter(F.col("row_no").isNotNull()).select(
+        *FEATURE_COLUMNS)
+
+
+def run_upload_validation_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Write the report per upload; later jobs read only accepted uploads."""
+    from tidecast.sources.sinks import replace_partitions
+    replace_partitions(upload_validation_report(spark, tables_dir), out_path, ["accepted"])
+
+
+def run_upload_backtest_report(spark: SparkSession, tables_dir: str, out_path: str,
+                               result_id: str) -> None:
+    """Write the backtest rows under ``result_id``; rerunning a result
+    replaces only that result's rows."""
+    from tidecast.sources.sinks import replace_partitions
+    rows = upload_backtest_report(spark, tables_dir).withColumn("result_id", F.lit(result_id))
+    replace_partitions(rows, out_path, ["result_id"])
+
+
+def run_feature_scaler_fit(spark: SparkSession, tables_dir: str, out_path: str) -> None:
+    """Store each upload's scaler for later scoring; a refit replaces it."""
+    from tidecast.sources.sinks import replace_partitions
+    replace_partitions(feature_scaler_fit(spark, tables_dir), out_path, ["upload_id"])

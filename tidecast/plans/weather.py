@@ -268,3 +268,12 @@ SELECT r.request_id,
   (CASE WHEN n.s IS NULL OR n.next_date IS NULL THEN 0
         ELSE n.e - n.next_date + 1 END)::INT AS days_left
 FROM req r LEFT JOIN nxt n ON r.request_id = n.request_id"""
+
+
+def weather_fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days a resumed fetch asks for: per request, every day from its
+    ``next_date`` to its end date at its coordinates. Requests with nothing
+    left contribute no day, so a rerun after completion fetches nothing."""
+    plan = weather_fetch_resume_plan(spark, tables_dir).filter(F.col("days_left") > 0)
+    return plan.select("request_id", "lat", "lng", F.explode(F.sequence(
+        F.col("next_date"), F.date_add("next_date", F.col("days_left") - 1))).alias("date"))
