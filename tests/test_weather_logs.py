@@ -17,6 +17,7 @@ CASES = [
     (W, "request_geocoding", W.REQUEST_GEOCODING_SQL, ["request_id"]),
     (W, "city_daily_weather", W.CITY_DAILY_WEATHER_SQL, ["request_id", "date"]),
     (W, "weather_fetch_resume_plan", W.WEATHER_FETCH_RESUME_PLAN_SQL, ["request_id"]),
+    (W, "weather_fetch_list", W.WEATHER_FETCH_LIST_SQL, ["request_id", "date"]),
     (T, "training_log_best_flags", T.TRAINING_LOG_BEST_FLAGS_SQL, None),
     (T, "epoch_best_checkpoint", T.EPOCH_BEST_CHECKPOINT_SQL, ["run_id"]),
 ]

@@ -277,3 +277,12 @@ def weather_fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = weather_fetch_resume_plan(spark, tables_dir).filter(F.col("days_left") > 0)
     return plan.select("request_id", "lat", "lng", F.explode(F.sequence(
         F.col("next_date"), F.date_add("next_date", F.col("days_left") - 1))).alias("date"))
+
+WEATHER_FETCH_LIST_SQL = "WITH " + _SPANS_SQL + """,
+nxt AS (
+  SELECT request_id, min(date) FILTER (WHERE NOT done) AS next_date, any_value(e) AS e,
+         any_value(lat) AS lat, any_value(lng) AS lng
+  FROM status GROUP BY request_id
+)
+SELECT request_id, lat, lng, unnest(range(next_date, e + 1, INTERVAL 1 DAY))::DATE AS date
+FROM nxt WHERE next_date IS NOT NULL"""
