@@ -44,7 +44,7 @@ INPUTS = U.MODEL_INPUTS
 EPOCH = "1970-01-01"
 BOOSTED_DEPTH = 3
 BOOSTED_RATE = 0.01
-# Stated cap on boosting rounds (the original application allows 10,000).
+# Cap on boosting rounds; with patience 100 most fits stop well before it.
 BOOSTED_MAX_TREES = 1000
 BOOSTED_PATIENCE = 100
 
