@@ -52,10 +52,8 @@ BOOSTED_PATIENCE = 100
 def labelled_features(features: DataFrame) -> DataFrame:
     """Feature rows with ``split`` (train / validation / test), ``in_test``
     (last 20%), the upload's split sizes and the day number."""
-    w = Window.partitionBy(*U.KEYS).orderBy(*U.ORDER)
     g = Window.partitionBy(*U.KEYS)
-    out = features.withColumns({"position": F.row_number().over(w),
-                                "n": F.count(F.lit(1)).over(g)})
+    out = U._positioned(features)
     n_train = floor_share("n", 0.8)
     n_fit = F.floor(n_train.cast("double") * 0.8)
     out = out.withColumns({
@@ -135,13 +133,13 @@ def boosted_evaluation(features: DataFrame, fits: DataFrame) -> DataFrame:
 def boosted_fit_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted trees per upload (train rows, early stopping on validation rows),
     scored on the holdout: rounds kept, RMSE and sign accuracy."""
-    feats = U.upload_feature_table(spark, tables_dir)
+    feats = U.positioned_feature_table(spark, tables_dir)
     return boosted_evaluation(feats, boosted_fits(feats))
 
 
 def boosted_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each upload's model inputs ranked by the trees' total split gain."""
-    fits = boosted_fits(U.upload_feature_table(spark, tables_dir))
+    fits = boosted_fits(U.positioned_feature_table(spark, tables_dir))
     names = F.array(*[F.lit(c) for c in INPUTS])
     long = fits.select("upload_id", F.explode(F.arrays_zip(
         names.alias("feature"), F.col("importance").alias("importance"))).alias("z"))
@@ -209,7 +207,7 @@ def boosted_forecast_columns(features: DataFrame, fits: DataFrame,
 
 def boosted_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
     """Each upload's next days from its fitted trees, each prediction fed back."""
-    feats = U.upload_feature_table(spark, tables_dir)
+    feats = U.positioned_feature_table(spark, tables_dir)
     return boosted_forecast_frame(feats, boosted_fits(feats), horizon)
 
 
@@ -264,7 +262,7 @@ def seasonal_evaluation(features: DataFrame, fits: DataFrame) -> DataFrame:
 def seasonal_fit_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal model per upload on its first 80% of rows, scored on the rest
     with error metrics, sign accuracy and 95% interval coverage."""
-    feats = U.upload_feature_table(spark, tables_dir)
+    feats = U.positioned_feature_table(spark, tables_dir)
     return seasonal_evaluation(feats, seasonal_fits(feats))
 
 
@@ -287,7 +285,7 @@ def seasonal_forecast_frame(features: DataFrame, fits: DataFrame,
 
 def seasonal_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
     """Each upload's next days from its seasonal model, recursively, with 95% bounds."""
-    feats = U.upload_feature_table(spark, tables_dir)
+    feats = U.positioned_feature_table(spark, tables_dir)
     return seasonal_forecast_frame(feats, seasonal_fits(feats), horizon)
 
 
@@ -331,7 +329,7 @@ def stacked_evaluation(blended: DataFrame) -> DataFrame:
 def stacked_ensemble_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares blend of the boosted and seasonal holdout predictions per
     upload on their first 80%, scored on the rest."""
-    feats = materialize(U.upload_feature_table(spark, tables_dir))
+    feats = materialize(U.positioned_feature_table(spark, tables_dir))
     return stacked_evaluation(stacked_blend(feats, boosted_fits(feats), seasonal_fits(feats)))
 
 
@@ -339,7 +337,7 @@ def stacked_ensemble_forecast(spark: SparkSession, tables_dir: str,
                               horizon: int = 14) -> DataFrame:
     """Both families' forecasts aligned by step and blended with the upload's
     stacking weights; the blend is never fed back into either model."""
-    feats = materialize(U.upload_feature_table(spark, tables_dir))
+    feats = materialize(U.positioned_feature_table(spark, tables_dir))
     boosted = boosted_fits(feats)
     seasonal = seasonal_fits(feats)
     weights = blend_weights(stacked_blend(feats, boosted, seasonal), U.KEYS, "boosted",
@@ -386,7 +384,7 @@ def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidecast.sources.registry import load_fit, save_fit
     import uuid
 
-    feats = materialize(U.upload_feature_table(spark, tables_dir))
+    feats = materialize(U.positioned_feature_table(spark, tables_dir))
     root = state_dir(spark, f"model_fit_registry/{uuid.uuid4().hex}")
     save_fit(boosted_fits(feats), root, "boosted", "upload_id",
              ["base", "feature", "threshold", "leaf"], INPUTS)

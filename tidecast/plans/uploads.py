@@ -38,6 +38,12 @@ def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_uploads")
 
 
+# Uploads above this many rows are processed in chunks (see
+# tidecast.operators.hot_series) instead of one window task per upload.
+HOT_UPLOAD_ROWS = 2_000_000
+CHUNK_ROWS = 250_000
+
+
 def parse_uploads(raw: DataFrame) -> DataFrame:
     """Rename the date text to ``date_text``, add the parsed ``date`` and the
     per-upload ``accepted`` flag (no bad date anywhere in the upload)."""
@@ -46,9 +52,23 @@ def parse_uploads(raw: DataFrame) -> DataFrame:
     return out.withColumn("accepted", F.min(F.col("date").isNotNull()).over(g))
 
 
-def accepted_rows(raw: DataFrame) -> DataFrame:
-    """Rows of accepted uploads only, with the parsed ``date``."""
-    return parse_uploads(raw).filter("accepted").drop("accepted")
+def accepted_rows(raw: DataFrame, hot: bool = False) -> DataFrame:
+    """Rows of accepted uploads only, with the parsed ``date``. With ``hot``
+    the acceptance test is an aggregate (partial per task) and a semi-join,
+    so no upload is gathered into one task."""
+    if not hot:
+        return parse_uploads(raw).filter("accepted").drop("accepted")
+    parsed = raw.withColumnRenamed("date", "date_text").withColumn(
+        "date", upload_day("date_text"))
+    good = parsed.groupBy(*KEYS).agg(F.count_if(F.col("date").isNull()).alias("_bad")).filter(
+        "_bad = 0")
+    return parsed.join(good.select(*KEYS), KEYS, "left_semi")
+
+
+def largest_upload_rows(raw: DataFrame) -> int:
+    """Row count of the largest upload (one small aggregate job)."""
+    top = raw.groupBy(*KEYS).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
 
 
 def validation_report(raw: DataFrame) -> DataFrame:
@@ -66,8 +86,16 @@ def validation_report(raw: DataFrame) -> DataFrame:
     ).withColumn("accepted", F.col("bad_dates") == 0)
 
 
-def features_from_rows(rows: DataFrame) -> DataFrame:
-    """Feature table of accepted upload rows (see :func:`upload_feature_table`)."""
+ZERO_FILLED = ["sales", "temperature"] + LAGS + ["prev_sales", "pct_change", "prev_pct_change"]
+
+
+def features_from_rows(rows: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """Feature table of accepted upload rows (see :func:`upload_feature_table`),
+    with each row's ``position`` in its upload and the upload's size ``n``.
+    With ``chunk_rows`` the windows run in chunks of that many rows."""
+    from tidecast.operators.hot_series import chunked_features
+    from tidecast.functions.numeric import finite_or_null
+
     base = rows.select(
         "upload_id", "row_no", "date",
         F.col("sales_data_current").alias("sales"),
@@ -75,14 +103,25 @@ def features_from_rows(rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("promo").cast("int"), F.lit(0)).alias("promo"),
         "note",
     )
-    out = build_features(base, KEYS, ORDER, y="sales", day="date",
-                         zero_fill_cols=["sales", "temperature"] + LAGS
-                         + ["prev_sales", "pct_change", "prev_pct_change"])
-    return out.select(*FEATURE_COLUMNS)
-
-
-def feature_table(raw: DataFrame) -> DataFrame:
-    return features_from_rows(accepted_rows(raw))
+    if chunk_rows:
+        out = chunked_features(base, KEYS, y="sales", day="date", tie="row_no",
+                               chunk_rows=chunk_rows)
+        out = out.withColumns({c: F.coalesce(finite_or_null(F.col(c)), F.lit(0.0))
+                               .cast("double") for c in ZERO_FILLED})
+    else:
+        out = build_features(base, KEYS, ORDER, y="sales", day="date",
+                             zero_fill_cols=ZERO_FILLED)
+        out = order_series(out, KEYS, ORDER)
+    return out.select(*FEATURE_COLUMNS, "position", "n")
+
+
+def feature_table(raw: DataFrame, chunk_rows: int | None = None) -> DataFrame:
+    """The feature table with ``position`` and ``n``. Unless ``chunk_rows`` is
+    given, the size of the largest upload decides: above HOT_UPLOAD_ROWS the
+    chunked plan is used, so one big upload does not become one task."""
+    if chunk_rows is None and largest_upload_rows(raw) > HOT_UPLOAD_ROWS:
+        chunk_rows = CHUNK_ROWS
+    return features_from_rows(accepted_rows(raw, hot=bool(chunk_rows)), chunk_rows)
 
 
 # ---------------------------------------------------------------- queries
@@ -97,11 +136,23 @@ def upload_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted upload as its model-ready feature table: lags 1-7, the
     previous value, percentage change (over values carried across nulls),
     movement, their previous-row values and calendar parts; nulls become 0."""
+    return feature_table(read_uploads(spark, tables_dir)).select(*FEATURE_COLUMNS)
+
+
+def positioned_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with ``position`` and ``n``, as the other upload jobs
+    use it."""
     return feature_table(read_uploads(spark, tables_dir))
 
 
+def _positioned(features: DataFrame) -> DataFrame:
+    if "position" in features.columns and "n" in features.columns:
+        return features
+    return order_series(features, KEYS, ORDER)
+
+
 def with_test_flag(features: DataFrame, ratio: float = 0.8) -> DataFrame:
-    out = order_series(features, KEYS, ORDER)
+    out = _positioned(features)
     return out.withColumn("in_test", F.col("position") > floor_share("n", ratio))
 
 
@@ -118,7 +169,7 @@ def naive_backtest(features: DataFrame) -> DataFrame:
 def upload_naive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous-value backtest per accepted upload: MSE, RMSE, MAE, MAPE and the
     sign, up and stored movement accuracies over the holdout."""
-    return naive_backtest(upload_feature_table(spark, tables_dir))
+    return naive_backtest(positioned_feature_table(spark, tables_dir))
 
 
 def backtest_metric_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +199,7 @@ def backtest_report(features: DataFrame) -> DataFrame:
 
 def upload_backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table behind backtest charts, one row per upload row."""
-    return backtest_report(upload_feature_table(spark, tables_dir))
+    return backtest_report(positioned_feature_table(spark, tables_dir))
 
 
 def upload_first_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +227,7 @@ def with_training_stats(features: DataFrame, inputs=MODEL_INPUTS,
     """Add ``is_train`` plus per-input training mean ``<c>__mean`` and
     population deviation ``<c>__scale`` (1 where 0) as upload-wide windows,
     so scaling needs no join and no extra shuffle."""
-    out = order_series(features, KEYS, ORDER)
+    out = _positioned(features)
     out = out.withColumns({"train_rows": floor_share("n", ratio)})
     out = out.withColumn("is_train", F.col("position") <= F.col("train_rows"))
     g = Window.partitionBy(*KEYS)
@@ -192,7 +243,7 @@ def with_training_stats(features: DataFrame, inputs=MODEL_INPUTS,
 def scaler_fit(features: DataFrame, inputs=MODEL_INPUTS, ratio: float = 0.8) -> DataFrame:
     """Long scaler table: one row per upload and model input with the training
     mean and population deviation (1 where 0)."""
-    out = order_series(features, KEYS, ORDER)
+    out = _positioned(features)
     train = out.filter(F.col("position") <= floor_share("n", ratio))
     aggs = [F.count(F.lit(1)).cast("bigint").alias("train_rows")]
     for c in inputs:
@@ -214,7 +265,7 @@ def scaler_fit(features: DataFrame, inputs=MODEL_INPUTS, ratio: float = 0.8) ->
 def feature_scaler_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted upload and model input: training mean and population
     deviation, the scaler that models standardize with."""
-    return scaler_fit(upload_feature_table(spark, tables_dir))
+    return scaler_fit(positioned_feature_table(spark, tables_dir))
 
 
 def standardized(features: DataFrame, inputs=MODEL_INPUTS) -> DataFrame:
@@ -228,7 +279,7 @@ def standardized(features: DataFrame, inputs=MODEL_INPUTS) -> DataFrame:
 
 def upload_standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model inputs standardized with each upload's training scaler."""
-    return standardized(upload_feature_table(spark, tables_dir))
+    return standardized(positioned_feature_table(spark, tables_dir))
 
 
 def sequence_samples(features: DataFrame, length: int = 24, ratio: float = 0.8,
@@ -259,7 +310,7 @@ def sequence_samples(features: DataFrame, length: int = 24, ratio: float = 0.8,
 
 def upload_sequence_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples for the sequence network: 24 preceding calendar rows per target."""
-    return sequence_samples(upload_feature_table(spark, tables_dir))
+    return sequence_samples(positioned_feature_table(spark, tables_dir))
 
 
 def seed_state(features: DataFrame, keys=KEYS, order=ORDER, k: int = 7) -> DataFrame:
@@ -279,7 +330,7 @@ def seed_state(features: DataFrame, keys=KEYS, order=ORDER, k: int = 7) -> DataF
 
 def forecast_seed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted upload: the last row, its last 7 targets and change state."""
-    return seed_state(upload_feature_table(spark, tables_dir))
+    return seed_state(positioned_feature_table(spark, tables_dir))
 
 
 def future_calendar(last_dates: DataFrame, keys, horizon: int = 14,
