@@ -90,23 +90,22 @@ def recursive_forecast(seed: DataFrame, keys: Sequence[str], predictor: Predicto
         F.array().cast("array<int>"))
     recent = F.col("recent")
 
-    def merge(acc: Column, step: Column) -> Column:
-        preds = acc["preds"]
+    def inputs_at(step: Column, pred_at) -> dict[str, Column]:
+        """Model inputs of ``step``; ``pred_at(j)`` is step j's prediction."""
         i = step - 1
         if state == "aligned":
-            hist = F.concat(preds, recent)
-            lags = {f"lag_{k}": F.coalesce(F.try_element_at(hist, F.lit(k)), F.lit(0.0))
-                    for k in range(1, 8)}
+            lags = {f"lag_{k}": F.coalesce(
+                F.when(F.lit(k) <= i, pred_at(i - k + 1))
+                .otherwise(F.try_element_at(recent, F.lit(k) - i)), F.lit(0.0))
+                for k in range(1, 8)}
             prev_sales = lags["lag_1"]
             prev_pct = _pct(lags["lag_1"], lags["lag_2"])
             prev_mv = F.signum(lags["lag_1"] - lags["lag_2"]).cast("int")
         else:
-            lags = {
-                f"lag_{k}": F.when(F.lit(k) <= i, F.try_element_at(preds, F.lit(k)))
-                .otherwise(F.coalesce(F.try_element_at(recent, F.lit(k)), F.lit(0.0)))
-                for k in range(1, 8)}
-            p1 = F.try_element_at(preds, F.lit(1))
-            p2 = F.try_element_at(preds, F.lit(2))
+            lags = {f"lag_{k}": F.when(F.lit(k) <= i, pred_at(i - k + 1))
+                    .otherwise(F.coalesce(F.try_element_at(recent, F.lit(k)), F.lit(0.0)))
+                    for k in range(1, 8)}
+            p1, p2 = pred_at(i), pred_at(i - 1)
             prev_sales = F.when(i == 0, F.col("prev_sales")).otherwise(p1)
             prev_pct = (F.when(i == 0, F.col("prev_pct_change"))
                         .when(i == 1, F.lit(0.0)).otherwise(_pct(p1, p2)))
@@ -120,26 +119,37 @@ def recursive_forecast(seed: DataFrame, keys: Sequence[str], predictor: Predicto
         inputs.update(calendar_columns(date))
         for name, value in extra.items():
             inputs[name] = value(date) if callable(value) else value
-        pred = predictor(inputs).cast("double")
-        row = F.struct(step.alias("step"), date.alias("date"),
-                       *[inputs[n].alias(n) for n in LAG_NAMES],
-                       inputs["prev_sales"].alias("prev_sales"),
-                       inputs["prev_pct_change"].alias("prev_pct_change"),
-                       inputs["prev_movement"].alias("prev_movement"),
-                       pred.alias("prediction"))
-        return F.struct(F.concat(F.array(pred), preds).alias("preds"),
-                        F.concat(acc["out"], F.array(row)).alias("out"))
-
-    row_type = ("struct<step:int,date:date," + ",".join(f"{n}:double" for n in LAG_NAMES)
-                + ",prev_sales:double,prev_pct_change:double,prev_movement:int,"
-                  "prediction:double>")
-    zero = F.struct(F.array().cast("array<double>").alias("preds"),
-                    F.array().cast(f"array<{row_type}>").alias("out"))
-    folded = seed.select(*keys, *keep, F.aggregate(steps, zero, merge)["out"].alias("_out"))
+        return inputs
+
+    def merge(acc: Column, step: Column) -> Column:
+        # acc.last: the last seven predictions, newest first; acc.all: every
+        # prediction so far, oldest first (doubles only, appended per step)
+        last = acc["last"]
+        i = step - 1
+        pred = predictor(inputs_at(step, lambda j: F.try_element_at(last, i - j + 1)))
+        pred = pred.cast("double")
+        return F.struct(F.slice(F.concat(F.array(pred), last), 1, 7).alias("last"),
+                        F.concat(acc["all"], F.array(pred)).alias("all"))
+
+    zero = F.struct(F.array().cast("array<double>").alias("last"),
+                    F.array().cast("array<double>").alias("all"))
+    folded = seed.select("*", F.aggregate(steps, zero, merge)["all"].alias("_all"))
+
+    def row(step: Column) -> Column:
+        inputs = inputs_at(step, lambda j: F.try_element_at(F.col("_all"), j))
+        return F.struct(step.alias("step"), inputs["date"].alias("date"),
+                        *[inputs[n].alias(n) for n in LAG_NAMES],
+                        inputs["prev_sales"].alias("prev_sales"),
+                        inputs["prev_pct_change"].alias("prev_pct_change"),
+                        inputs["prev_movement"].alias("prev_movement"),
+                        F.element_at(F.col("_all"), step).alias("prediction"))
+
+    rows = F.transform(F.sequence(F.lit(1), F.size("_all")), row)
+    rows = F.when(F.size("_all") > 0, rows)
     # inline_outer: the optimizer infers no filter from an outer generator, so
     # the fold is evaluated once per series instead of being copied into a
     # size() > 0 predicate; the null row of an empty horizon is dropped after.
-    return folded.select(*keys, *keep, F.inline_outer("_out")).filter(
+    return folded.select(*keys, *keep, F.inline_outer(rows)).filter(
         F.col("step").isNotNull())
 
 

@@ -376,6 +376,25 @@ def scaler_arrays(features: DataFrame) -> DataFrame:
                       F.col("s.scale").alias("scale"), "train_rows")
 
 
+SCORED_SCHEMA = "upload_id string, date date, row_no bigint, actual double, prediction double"
+
+
+def _score_loaded_trees(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Score one upload's rows with its loaded trees, all rows at once."""
+    from tidecast.models.gbm import BoostedFit
+    r = pdf.iloc[0]
+    n_int, n_leaf = 2 ** BOOSTED_DEPTH - 1, 2 ** BOOSTED_DEPTH
+    fit = BoostedFit(BOOSTED_DEPTH, BOOSTED_RATE, float(r["base"]),
+                     np.asarray(r["feature"], dtype=np.int64).reshape(-1, n_int),
+                     np.asarray(r["threshold"], dtype=float).reshape(-1, n_int),
+                     np.asarray(r["leaf"], dtype=float).reshape(-1, n_leaf),
+                     np.zeros(len(INPUTS)), 0)
+    pred = fit.predict(pdf[INPUTS].to_numpy(dtype=float))
+    return pd.DataFrame({"upload_id": pdf["upload_id"], "date": pdf["date"],
+                         "row_no": pdf["row_no"], "actual": pdf["actual"],
+                         "prediction": pred})
+
+
 def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save every upload's boosted trees and input scaler in a fit registry,
     load the latest boosted fit per upload back, and score the holdout with
@@ -392,12 +411,13 @@ def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
              ["mean", "scale", "train_rows"], INPUTS)
     loaded = load_fit(spark, root, "boosted", BOOSTED_PARAMS_SCHEMA).withColumnRenamed(
         "series", "upload_id")
-    test = labelled_features(feats).filter("in_test").join(loaded, "upload_id")
-    pred = boosted_column(F.array(*[F.col(c).cast("double") for c in INPUTS]),
-                          F.col("feature"), F.col("threshold"), F.col("leaf"), F.col("base"),
-                          BOOSTED_DEPTH, BOOSTED_RATE)
-    scored = test.select("upload_id", "date", "row_no", F.col("sales").alias("actual"),
-                         pred.alias("prediction"))
+    test = labelled_features(feats).filter("in_test").select(
+        "upload_id", "date", "row_no", F.col("sales").alias("actual"),
+        *[F.col(c).cast("double").alias(c) for c in INPUTS])
+    params = loaded.select("upload_id", "base", "feature", "threshold", "leaf")
+    frame = test.join(params, "upload_id")
+    frame = frame.repartition(fit_partitions(spark), "upload_id")
+    scored = frame.groupBy("upload_id").applyInPandas(_score_loaded_trees, SCORED_SCHEMA)
     m = backtest_metrics(scored, U.KEYS, U.ORDER, metrics=("rmse",))
     info = loaded.select("upload_id", "family", "experiment", "fitted_at",
                          (F.size("leaf") / 2 ** BOOSTED_DEPTH).cast("int").alias("trees"))
