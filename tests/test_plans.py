@@ -52,3 +52,24 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
+    from tidecast.plans import weather
+
+    def rows():
+        daily = sorted(map(tuple, retail.invoice_daily_sales(spark, small_dir).collect()))
+        orders = sorted(map(tuple, retail.order_payment_rows(spark, small_dir).collect()),
+                        key=str)
+        hours = sorted(map(tuple, weather.weather_hourly_rows(spark, small_dir)
+                           .select("hour").collect()), key=str)
+        return daily, orders, hours
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        a = rows()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        b = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert a == b

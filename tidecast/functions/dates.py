@@ -42,10 +42,18 @@ def strict_date(c: str | Column, fmt: str, what: str = "date") -> Column:
     ).otherwise(parsed)
 
 
+def wall_clock(c: str | Column, fmt: str) -> Column:
+    """Parse wall-clock text straight into TIMESTAMP_NTZ (no time zone is
+    involved, so no DST gap shifts it); null when the text does not parse."""
+    c = _col(c)
+    ok = F.try_to_timestamp(c, F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(c, F.lit(fmt)))
+
+
 def strict_timestamp(c: str | Column, fmt: str, what: str = "timestamp") -> Column:
     """Parse ``c`` into TIMESTAMP_NTZ with ``fmt``; bad non-null text fails the job."""
     c = _col(c)
-    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    parsed = wall_clock(c, fmt)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"unparsable {what} (expected {fmt}): "), c)),

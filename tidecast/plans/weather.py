@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.dates import wall_clock
 from tidecast.sources.tables import read_table
 
 # The twelve hourly measures: output column -> path inside an hourly record.
@@ -58,8 +59,7 @@ def hourly_rows(payloads: DataFrame) -> DataFrame:
                        F.posexplode("data").alias("position", "r"))
     return ex.select(
         "lat", "lng", "date", "fetched_at", F.col("position").cast("int"),
-        F.try_to_timestamp(F.col("r.date"), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-        .cast("timestamp_ntz").alias("hour"),
+        wall_clock(F.col("r.date"), "yyyy-MM-dd'T'HH:mm:ss").alias("hour"),
         *[_field(F.col("r"), path).cast("double").alias(name)
           for name, path in MEASURES.items()])
 
