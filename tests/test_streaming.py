@@ -101,3 +101,9 @@ def test_upload_stream_equals_batch(spark, tmp_path, small_dir):
 def test_registered_stream_jobs_run(spark, small_dir):
     assert J.invoice_stream_daily_sales(spark, small_dir).count() > 0
     assert J.epoch_log_stream_best(spark, small_dir).count() > 0
+
+
+@pytest.mark.parametrize("name", sorted(J.REFERENCE_SQL))
+def test_stream_jobs_match_sql(spark, sf_dir, name):
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(J, name)(spark, sf_dir), duck(sf_dir), J.REFERENCE_SQL[name])

@@ -23,6 +23,10 @@ CASES = [
     ("forecast_seed_state", U.FORECAST_SEED_STATE_SQL, ["upload_id"]),
     ("forecast_calendar", U.FORECAST_CALENDAR_SQL, ["upload_id", "step"]),
     ("feature_scaler_fit", U.FEATURE_SCALER_FIT_SQL, ["upload_id", "feature"]),
+    ("backtest_metric_text", U.BACKTEST_METRIC_TEXT_SQL, ["upload_id"]),
+    ("upload_standardized_features", U.UPLOAD_STANDARDIZED_FEATURES_SQL,
+     ["upload_id", "row_no"]),
+    ("upload_sequence_samples", U.UPLOAD_SEQUENCE_SAMPLES_SQL, ["upload_id", "row_no"]),
 ]
 
 

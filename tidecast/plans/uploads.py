@@ -568,3 +568,50 @@ def run_feature_scaler_fit(spark: SparkSession, tables_dir: str, out_path: str)
     """Store each upload's scaler for later scoring; a refit replaces it."""
     from tidecast.sources.sinks import replace_partitions
     replace_partitions(feature_scaler_fit(spark, tables_dir), out_path, ["upload_id"])
+
+
+def _fixed_text_sql(x: str, suffix: str = "") -> str:
+    r = f"(sign({x}) * floor(abs({x}) * 100 + 0.5) / 100)"
+    text = f"printf('%.2f', CASE WHEN {r} = 0 THEN 0.0 ELSE {r} END)"
+    if suffix:
+        text = f"({text} || '{suffix}')"
+    return f"CASE WHEN isfinite({x}) THEN {text} END"
+
+
+BACKTEST_METRIC_TEXT_SQL = ("WITH m AS (" + UPLOAD_NAIVE_BACKTEST_SQL + ")\nSELECT upload_id, "
+                            + _fixed_text_sql("rmse") + " AS rmse_text, "
+                            + _fixed_text_sql("acc_sign", "%") + " AS acc_sign_text FROM m")
+
+_INPUT_SQL = {c: (f"{c}::DOUBLE" if c in ("prev_movement", "dayofweek", "quarter", "month",
+                                        "year", "dayofyear", "promo") else c)
+              for c in MODEL_INPUTS}
+
+UPLOAD_STANDARDIZED_FEATURES_SQL = "WITH " + UPLOAD_FEATURES_SQL + """,
+stats AS (
+  SELECT upload_id, """ + ",\n    ".join(
+    f"avg({e}) AS m_{c}, CASE WHEN stddev_pop({e}) = 0 THEN 1.0 ELSE stddev_pop({e}) END AS s_{c}"
+    for c, e in _INPUT_SQL.items()) + """
+  FROM positioned WHERE pos <= floor(n * 0.8) GROUP BY upload_id
+)
+SELECT p.upload_id, p.row_no, p.date, p.sales, """ + ", ".join(
+    f"({e} - m_{c}) / s_{c} AS {c}" for c, e in _INPUT_SQL.items()) + """
+FROM positioned p JOIN stats USING (upload_id)"""
+
+UPLOAD_SEQUENCE_SAMPLES_SQL = "WITH " + UPLOAD_FEATURES_SQL + """,
+parts AS (SELECT *, pos > floor(n * 0.8) AS in_test FROM positioned),
+w AS (
+  SELECT upload_id, row_no, date, in_test, sales,
+    row_number() OVER x AS j,
+    list([dayofweek::DOUBLE, quarter::DOUBLE, month::DOUBLE, year::DOUBLE,
+          dayofyear::DOUBLE]) OVER (x ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS "window"
+  FROM parts WINDOW x AS (PARTITION BY upload_id, in_test ORDER BY date, row_no)
+),
+s AS (
+  SELECT *, count(*) OVER (PARTITION BY upload_id, in_test) AS m,
+    row_number() OVER (PARTITION BY upload_id, in_test ORDER BY date, row_no) AS k
+  FROM w WHERE j > 24
+)
+SELECT upload_id, row_no, date,
+  CASE WHEN in_test THEN 'test' WHEN k > m - floor(m * 0.25) THEN 'validation'
+       ELSE 'train' END AS sample_set, "window", sales AS target
+FROM s"""

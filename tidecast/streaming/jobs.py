@@ -165,3 +165,42 @@ def upload_stream_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     (rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(sink)
      .trigger(availableNow=True).start().awaitTermination())
     return sink.read(spark).select(*STREAM_FEATURES)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Each stream must end equal to a batch statement over all rows.
+
+
+def _reference_sql():
+    from tidecast.plans import training_logs, uploads, weather
+    from tidecast.plans.retail import AMOUNT_SQL, INVOICE_DAY_SQL
+    invoice = f"""
+SELECT {INVOICE_DAY_SQL} AS date, count(*)::BIGINT AS lines,
+  coalesce(sum({AMOUNT_SQL}), 0)::DOUBLE AS sales
+FROM invoice_lines GROUP BY 1"""
+    fields = weather._RECORD_FIELDS
+    weather_sql = """
+WITH latest AS (
+  SELECT lat, lng, date, fetched_at, payload FROM weather_payloads
+  QUALIFY row_number() OVER (PARTITION BY lat, lng, date
+                             ORDER BY fetched_at DESC, payload DESC) = 1
+),
+good AS (
+  SELECT * FROM latest
+  WHERE json_type(payload, '$.data') = 'ARRAY' AND json_array_length(payload, '$.data') > 0
+),
+recs AS (
+  SELECT lat, lng, date, fetched_at, unnest(json_extract(payload, '$.data[*]')) AS r FROM good
+)
+SELECT lat, lng, date, fetched_at, count(*)::INT AS hours, """ + ", ".join(
+        f"avg(coalesce(try_cast(json_extract_string(r, '{p}') AS DOUBLE), 0)) AS {k}"
+        for k, p in fields.items()) + "\nFROM recs GROUP BY lat, lng, date, fetched_at"
+    upload = ("WITH " + uploads.UPLOAD_FEATURES_SQL + "\nSELECT "
+              + ", ".join(STREAM_FEATURES) + " FROM features")
+    return {"invoice_stream_daily_sales": invoice,
+            "weather_payload_stream_daily": weather_sql,
+            "epoch_log_stream_best": training_logs.EPOCH_BEST_CHECKPOINT_SQL,
+            "upload_stream_feature_upsert": upload}
+
+
+REFERENCE_SQL = _reference_sql()
