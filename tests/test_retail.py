@@ -67,3 +67,17 @@ def test_payment_counted_once_per_item(spark, tmp_path):
     ).write.parquet(str(d / "market_payments.parquet"))
     assert marketplace_daily_sales(spark, str(d)).first().sales == 100.0
     assert marketplace_true_daily_revenue(spark, str(d)).first().revenue == 50.0
+
+
+def test_conflicting_store_signals_fail(spark, small_dir, tmp_path):
+    import shutil
+    from pyspark.sql import functions as F
+    d = tmp_path / "t"
+    d.mkdir()
+    for name in ("store_weekly",):
+        shutil.copy(f"{small_dir}/{name}.parquet", d / f"{name}.parquet")
+    feats = spark.read.parquet(f"{small_dir}/store_features.parquet")
+    one = feats.limit(1).withColumn("temperature", F.lit(-99.0))
+    feats.unionByName(one).write.parquet(str(d / "store_features.parquet"))
+    with pytest.raises(Exception, match="conflicting"):
+        R.store_sales_with_regressors(spark, str(d)).collect()

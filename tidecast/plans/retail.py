@@ -27,6 +27,7 @@ from tidecast.functions.dates import (
 from tidecast.functions.numeric import round_half_up, sign_int
 from tidecast.operators.features import change_columns, lag_features
 from tidecast.operators.metrics import backtest_metrics
+from tidecast.operators.series import fail_on_repeated_keys
 from tidecast.operators.splits import floor_share, order_series
 from tidecast.sources.sinks import export_csv, write_by_key
 from tidecast.sources.tables import read_table
@@ -221,12 +222,8 @@ def unique_store_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     same store and week fail the job instead of silently picking one."""
     cleaned = clean_store_features(read_table(spark, tables_dir, "store_features")
                                    .dropDuplicates())
-    w = Window.partitionBy("store", "date")
-    dup = F.count(F.lit(1)).over(w) > 1
-    return cleaned.withColumn(
-        "_dup", F.when(dup, F.raise_error(F.lit("conflicting store_features rows for one "
-                                                 "store and date")))
-    ).drop("_dup")
+    return fail_on_repeated_keys(cleaned, ["store", "date"],
+                                 "conflicting store_features rows for one store and date")
 
 
 def sales_with_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
