@@ -84,6 +84,7 @@ def test_metrics_worked_example(spark):
 
 
 def test_rejected_upload_gives_no_rows_and_report_counts(spark):
+    # made-up uploads for the test; "bad" holds deliberately broken date texts
     rows = [("good", 1, "2024-01-01", 1.0, None, True, None),
             ("good", 2, "2024-01-01 10:00:00", 2.0, None, None, None),
             ("good", 3, "2024-01-03T23:30:00+02:00", None, None, False, None),

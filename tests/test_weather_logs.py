@@ -31,6 +31,7 @@ def test_jobs_match_sql(spark, request, which, mod, name, sql, key):
 
 
 def _write_weather(spark, d, payloads):
+    """Made-up cities, requests and weather responses for the tests."""
     spark.createDataFrame(
         [(1, "Alpha", "Alpha", 10.0, 20.0, "X", 100, 1),
          (2, "Alpha", "Alpha", 30.0, 40.0, "X", 50, 2)],

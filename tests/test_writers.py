@@ -30,7 +30,7 @@ def test_feature_table_replaced_per_upload_and_rejection_removes(spark, tmp_path
     uploads.run_upload_feature_table(spark, str(src1), out)
     first = uploads.load_feature_table(spark, out)
     assert first.count() == 3
-    # u1 comes again with a bad date: its rows go; u2 is untouched
+    # u1 comes again with a made-up bad date: its rows go; u2 is untouched
     _write_uploads(spark, src2, [("u1", 1, "2024-01-01", 1.0, None, None, None),
                                  ("u1", 2, "2024-13-02", 2.0, None, None, None)])
     uploads.run_upload_feature_table(spark, str(src2), out)
