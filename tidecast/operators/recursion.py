@@ -41,17 +41,26 @@ def latest_observations(df: DataFrame, keys: Sequence[str], order: Sequence[str
                         y: str = "sales", k: int = 7, day: str = "date",
                         carry: Sequence[str] = ()) -> DataFrame:
     """One row per series: ``last_date``, ``recent`` (the last ``k`` targets,
-    newest first) and the ``carry`` columns of the last row. Planned as one
-    window pass on the series partitioning."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    out = df.withColumns({
-        "_recent": F.reverse(F.collect_list(F.col(y)).over(w.rowsBetween(-(k - 1), 0))),
-        "_pos": F.row_number().over(w),
-        "_n": n,
-    }).filter(F.col("_pos") == F.col("_n"))
-    return out.select(*keys, F.col(day).alias("last_date"), F.col("_recent").alias("recent"),
-                      *carry)
+    newest first) and the ``carry`` columns of the last row.
+
+    The newest ``k`` rows are picked with a descending ``row_number() <= k``,
+    which Spark plans as a group limit applied before the shuffle too, so a
+    series of any size sends at most ``k`` rows per task across the network.
+    """
+    desc = [(F.col(c) if isinstance(c, str) else c).desc() for c in order] \
+        if all(isinstance(c, str) for c in order) else None
+    if desc is None:
+        raise ValueError("latest_observations needs column names as the order")
+    w = Window.partitionBy(*keys).orderBy(*desc)
+    top = df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
+    rows = F.sort_array(F.collect_list(F.struct(
+        F.col("_rank"), F.col(y).cast("double").alias("y"), F.col(day).alias("d"),
+        *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])))
+    agg = top.groupBy(*keys).agg(rows.alias("_rows"))
+    first = F.col("_rows")[0]
+    return agg.select(*keys, first["d"].alias("last_date"),
+                      F.transform("_rows", lambda e: e["y"]).alias("recent"),
+                      *[first[f"c{i}"].alias(c) for i, c in enumerate(carry)])
 
 
 def mean_of_lags(inputs: Mapping[str, Column]) -> Column:

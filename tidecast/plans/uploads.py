@@ -316,16 +316,11 @@ def upload_sequence_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seed_state(features: DataFrame, keys=KEYS, order=ORDER, k: int = 7) -> DataFrame:
     """The latest row of each series and its last ``k`` targets, newest first:
     the state a recursive forecast starts from."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    last = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    out = features.withColumns({
-        "_recent": F.reverse(F.collect_list("sales").over(w.rowsBetween(-(k - 1), 0))),
-        "_rn": F.row_number().over(last),
-    }).filter("_rn = 1")
-    return out.select(
-        *keys, F.col("date").alias("last_date"), F.col("sales").alias("last_sales"),
-        F.col("_recent").alias("recent"), "pct_change", "movement", "prev_sales",
-        "prev_pct_change", "prev_movement")
+    from tidecast.operators.recursion import latest_observations
+    carry = ["pct_change", "movement", "prev_sales", "prev_pct_change", "prev_movement"]
+    seeds = latest_observations(features, keys, order, y="sales", k=k, carry=carry)
+    return seeds.select(*keys, "last_date", F.col("recent")[0].alias("last_sales"), "recent",
+                        *carry)
 
 
 def forecast_seed_state(spark: SparkSession, tables_dir: str) -> DataFrame:
