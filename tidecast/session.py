@@ -35,6 +35,17 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     return spark
 
 
+def _local_fallback(spark: SparkSession) -> str:
+    """A scratch folder for local sessions (tests, one-machine runs) whose
+    checkpoint folder is unset. On a cluster a machine-local folder would be
+    lost with its executor, so there the setting is required."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    base = tempfile.mkdtemp(prefix="tidecast-state-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
 def state_dir(spark: SparkSession, name: str) -> str:
     """A folder for job state (stream checkpoints, lineage cuts) under the
     cluster's shared checkpoint folder.
@@ -47,8 +58,7 @@ def state_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="tidecast-state-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        base = _local_fallback(spark)
         spark.sparkContext.setCheckpointDir(base)
     path = os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
     return path
@@ -60,10 +70,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = tempfile.mkdtemp(prefix="tidecast-state-")
-        spark.conf.set("spark.checkpoint.dir", base)
+    base = spark.conf.get("spark.checkpoint.dir", None) or _local_fallback(spark)
     sc.setCheckpointDir(base)
     return sc.getCheckpointDir()
 
