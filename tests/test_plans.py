@@ -73,3 +73,29 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert a == b
+
+
+def _features_of(spark, rows):
+    schema = ("upload_id STRING, row_no BIGINT, date STRING, sales_data_current DOUBLE, "
+              "temperature DOUBLE, promo BOOLEAN, note STRING")
+    feats = uploads.feature_table(spark.createDataFrame(rows, schema))
+    return {(r.upload_id, r.row_no): r for r in feats.collect()}
+
+
+def test_series_do_not_affect_each_other_and_inputs_are_causal(spark):
+    import datetime as dt
+    base = [("a", i + 1, (dt.date(2024, 3, 1) + dt.timedelta(days=i)).isoformat(),
+             float(10 + (i * 7) % 5), None, None, None) for i in range(20)]
+    other = [("b", i + 1, (dt.date(2024, 3, 1) + dt.timedelta(days=i)).isoformat(),
+              float(i), None, None, None) for i in range(20)]
+    changed_other = [(u, n, d, y * 3 + 1, t, p, note) for u, n, d, y, t, p, note in other]
+    a1 = {k: v for k, v in _features_of(spark, base + other).items() if k[0] == "a"}
+    a2 = {k: v for k, v in _features_of(spark, base + changed_other).items() if k[0] == "a"}
+    assert a1 == a2
+    # change the target of row 12: inputs of rows 1..12 stay the same
+    moved = [(u, n, d, (99.0 if n == 12 else y), t, p, note) for u, n, d, y, t, p, note in base]
+    f1, f2 = _features_of(spark, base), _features_of(spark, moved)
+    inputs = uploads.MODEL_INPUTS
+    for n in range(1, 13):
+        assert [f1[("a", n)][c] for c in inputs] == [f2[("a", n)][c] for c in inputs]
+    assert any(f1[("a", 13)][c] != f2[("a", 13)][c] for c in inputs)
