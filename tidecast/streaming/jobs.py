@@ -204,3 +204,7 @@ SELECT lat, lng, date, fetched_at, count(*)::INT AS hours, """ + ", ".join(
 
 
 REFERENCE_SQL = _reference_sql()
+INVOICE_STREAM_DAILY_SALES_SQL = REFERENCE_SQL["invoice_stream_daily_sales"]
+WEATHER_PAYLOAD_STREAM_DAILY_SQL = REFERENCE_SQL["weather_payload_stream_daily"]
+EPOCH_LOG_STREAM_BEST_SQL = REFERENCE_SQL["epoch_log_stream_best"]
+UPLOAD_STREAM_FEATURE_UPSERT_SQL = REFERENCE_SQL["upload_stream_feature_upsert"]
