@@ -36,3 +36,17 @@ def test_chunked_plan_shuffles_rows_on_chunks(spark, small_dir):
     plan = U.features_from_rows(U.accepted_rows(raw, hot=True), 10)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "hashpartitioning(upload_id" in plan and "_chunk" in plan
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("chunk_rows", [1, 7, 50])
+def test_chunked_sequence_windows_equal_plain(spark, request, which, chunk_rows):
+    feats = U.feature_table(U.read_uploads(spark, request.getfixturevalue(which)))
+    cols = ["upload_id", "row_no", "date", "sample_set", "window", "target"]
+    plain = _rows_of(U.sequence_samples(feats), cols)
+    chunked = _rows_of(U.sequence_samples(feats, chunk_rows=chunk_rows), cols)
+    assert plain == chunked and len(plain) > 0
+
+
+def _rows_of(df, cols):
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)

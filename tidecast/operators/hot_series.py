@@ -1,4 +1,4 @@
-"""Feature windows for series too large for one task.
+"""Feature and sequence windows for series too large for one task.
 
 A window partitioned by the series key runs each series in one task; if one
 series holds a large share of all rows, that task does that share alone.
@@ -16,9 +16,10 @@ most ``C`` rows, which spread over all tasks:
    from the halo.
 
 The big rows are shuffled once, on the chunk key; only the summaries (one
-row per chunk) are windowed per series. The results equal the plain
-per-series windows of the upload-variant feature table, with ``position``
-(1-based, in day then ``tie`` order) and ``n`` (rows in the series) added.
+row per chunk) are windowed per series. :func:`chunked_features` equals the
+plain per-series windows of the upload-variant feature table, with
+``position`` (1-based, in day then ``tie`` order) and ``n`` added;
+:func:`chunked_windows` equals a ``collect_list`` over the preceding rows.
 """
 
 from __future__ import annotations
@@ -114,3 +115,41 @@ def chunked_features(rows: DataFrame, keys: Sequence[str], y: str = "sales",
     out = out.withColumns(calendar_columns(day))
     return out.withColumn("n", F.col("n").cast("bigint")).drop(
         "_chunk", "_r", "_r_desc", "_f_local", "_offset", "_carry", "_halo", "_f")
+
+
+def chunked_windows(rows: DataFrame, part: Sequence[str], vector: Column, length: int,
+                    day: str = "date", tie: str = "row_no",
+                    chunk_rows: int = 100_000) -> DataFrame:
+    """Add ``window``: the ``vector`` values (an array of doubles) of the
+    ``length`` rows before each row within its ``part`` (oldest first; fewer
+    at the part's start),
+    computed in chunks of at most ``chunk_rows`` rows with a halo of the
+    ``length`` rows before each chunk taken from per-chunk summaries."""
+    part = list(part)
+    chunk = [*part, day, "_chunk"]
+    base = rows.withColumns({"_chunk": F.floor(F.col(tie) / F.lit(chunk_rows)).cast("bigint"),
+                             "_vec": vector})
+    wl = Window.partitionBy(*chunk).orderBy(tie)
+    local = base.withColumns({
+        "_r": F.row_number().over(wl),
+        "_local": F.collect_list("_vec").over(wl.rowsBetween(-length, -1)),
+        "_r_desc": F.row_number().over(Window.partitionBy(*chunk).orderBy(F.col(tie).desc())),
+    })
+    tail = F.when(F.col("_r_desc") <= length, F.struct(F.col(tie).alias("t"),
+                                                        F.col("_vec").alias("v")))
+    s = local.groupBy(*chunk).agg(F.sort_array(F.collect_list(tail)).alias("_tail"))
+    ws = Window.partitionBy(*part).orderBy(day, "_chunk")
+    s = s.withColumn("_prev", F.flatten(F.collect_list(
+        F.transform("_tail", lambda e: e["v"])).over(ws.rowsBetween(-length, -1))))
+    start = F.greatest(F.size("_prev") - length + 1, F.lit(1))
+    s = s.select(*chunk, F.slice("_prev", start, length).alias("_halo"))
+    out = local.join(s, chunk)
+    # the rows before this one inside the chunk are _local (at most r - 1);
+    # the rest of the window comes from the newest halo rows
+    need = F.greatest(F.lit(length) - F.size("_local"), F.lit(0))
+    from_halo = F.when(need > 0, F.slice("_halo", F.greatest(F.size("_halo") - need + 1,
+                                                               F.lit(1)),
+                                         F.least(need, F.size("_halo")))).otherwise(
+        F.array().cast("array<array<double>>"))
+    return out.withColumn("window", F.concat(from_halo, F.col("_local"))).drop(
+        "_chunk", "_vec", "_r", "_local", "_r_desc", "_halo")

@@ -283,34 +283,42 @@ def upload_standardized_features(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def sequence_samples(features: DataFrame, length: int = 24, ratio: float = 0.8,
-                     val_share: float = 0.25, cols=CALENDAR) -> DataFrame:
+                     val_share: float = 0.25, cols=CALENDAR,
+                     chunk_rows: int | None = None) -> DataFrame:
     """Sequence-model samples: each row after the first ``length`` of its part
     (training or test part) with the ``length`` preceding rows' calendar parts.
-    The last ``floor(m * val_share)`` training samples validate."""
+    The last ``floor(m * val_share)`` training samples validate. With
+    ``chunk_rows`` the windows are built in chunks (for very large uploads)."""
+    from tidecast.operators.hot_series import chunked_windows
     out = with_test_flag(features, ratio)
-    part_keys = ["upload_id", "in_test"]
-    w = Window.partitionBy(*part_keys).orderBy(*ORDER)
+    n_train = floor_share("n", ratio)
+    out = out.withColumn("_j", F.when(F.col("in_test"), F.col("position") - n_train)
+                         .otherwise(F.col("position")))
     vec = F.array(*[F.col(c).cast("double") for c in cols])
-    out = out.withColumns({
-        "_j": F.row_number().over(w),
-        "window": F.collect_list(vec).over(w.rowsBetween(-length, -1)),
-    }).filter(F.col("_j") > length)
-    g = Window.partitionBy(*part_keys)
-    out = out.withColumns({
-        "_m": F.count(F.lit(1)).over(g),
-        "_k": F.row_number().over(w),
-    })
-    n_val = F.floor(F.col("_m").cast("double") * F.lit(val_share))
+    part_keys = ["upload_id", "in_test"]
+    if chunk_rows:
+        out = chunked_windows(out, part_keys, vec, length, chunk_rows=chunk_rows)
+    else:
+        w = Window.partitionBy(*part_keys).orderBy(*ORDER)
+        out = out.withColumn("window", F.collect_list(vec).over(w.rowsBetween(-length, -1)))
+    out = out.filter(F.col("_j") > length)
+    # m training samples; the last floor(m * val_share) of them validate
+    m = F.greatest(n_train - length, F.lit(0))
+    n_val = F.floor(m.cast("double") * F.lit(val_share))
     sample_set = (F.when(F.col("in_test"), F.lit("test"))
-                  .when(F.col("_k") > F.col("_m") - n_val, F.lit("validation"))
+                  .when(F.col("_j") - length > m - n_val, F.lit("validation"))
                   .otherwise(F.lit("train")))
     return out.select("upload_id", "row_no", "date", sample_set.alias("sample_set"),
                       "window", F.col("sales").alias("target"))
 
 
 def upload_sequence_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples for the sequence network: 24 preceding calendar rows per target."""
-    return sequence_samples(positioned_feature_table(spark, tables_dir))
+    """Samples for the sequence network: 24 preceding calendar rows per target.
+    One size check chooses the chunked plan for both the features and the
+    windows when an upload is very large."""
+    raw = read_uploads(spark, tables_dir)
+    chunk_rows = CHUNK_ROWS if largest_upload_rows(raw) > HOT_UPLOAD_ROWS else 0
+    return sequence_samples(feature_table(raw, chunk_rows), chunk_rows=chunk_rows or None)
 
 
 def seed_state(features: DataFrame, keys=KEYS, order=ORDER, k: int = 7) -> DataFrame:
