@@ -57,3 +57,14 @@ def test_csv_reader_and_predictions_store(spark, tmp_path):
     save_predictions(rows, out, "r1")
     save_predictions(rows, out, "r1")
     assert load_predictions(spark, out, "r1").count() == 1
+
+
+def test_date_spine_and_span(spark):
+    import datetime as dt
+    spans = spark.createDataFrame([("a", dt.date(2024, 2, 27), dt.date(2024, 3, 1)),
+                                   ("b", dt.date(2024, 3, 5), dt.date(2024, 3, 1))],
+                                  "k STRING, start DATE, end DATE")
+    days = S.date_spine(spans, ["k"]).collect()
+    assert [r.date.day for r in days] == [27, 28, 29, 1] and {r.k for r in days} == {"a"}
+    span = S.date_span(S.date_spine(spans, ["k"]), ["k"]).first()
+    assert (span.first_date, span.last_date) == (dt.date(2024, 2, 27), dt.date(2024, 3, 1))

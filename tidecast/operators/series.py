@@ -127,3 +127,11 @@ def predicted_movement(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     prev = F.lag(F.col(p), 1, 0.0).over(w)
     return df.withColumns({"prev_prediction": prev,
                            "predicted_move": sign_int(F.col(p) - prev)})
+
+
+def date_spine(spans: DataFrame, keys: Sequence[str], start: str = "start",
+               end: str = "end", out: str = "date") -> DataFrame:
+    """Every day from ``start`` to ``end`` inclusive, per span. A span whose
+    start is after its end gives no day (``sequence`` would count down)."""
+    valid = spans.filter(F.col(start) <= F.col(end))
+    return valid.select(*keys, F.explode(F.sequence(F.col(start), F.col(end))).alias(out))
