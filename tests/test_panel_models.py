@@ -36,3 +36,25 @@ def test_panel_jobs_shapes(spark, small_dir):
     pr = P.product_boosted_demand_forecast(spark, small_dir)
     per_code = pr.groupBy("stock_code").count().select(F.min("count"), F.max("count")).first()
     assert tuple(per_code) == (14, 14)
+
+
+def test_product_forecast_batch_fold_equals_column_fold(spark, small_dir):
+    from pyspark.sql import Window
+    from tidecast.models.pooled import fit_pooled as fit
+    from tidecast.operators.recursion import latest_observations
+    from tidecast.operators.splits import floor_share
+    rows = P.product_panel_rows(spark, small_dir)
+    g = Window.partitionBy("stock_code")
+    rows = P._scaled(rows.withColumn("scale", P._series_scale(F.col("sales"), g)), "scale")
+    names = P._model_names(P.PRODUCT_INPUTS)
+    model = fit(rows.filter(F.col("position") <= floor_share("n", 0.8)), names, "y_scaled",
+                max_iter=5, max_depth=3)
+    seeds = latest_observations(rows, ["stock_code"], ["date"], carry=["scale"])
+    a = {(r.stock_code, r.step): r for r in P.product_forecast_frame(seeds, model, names)
+         .collect()}
+    b = {(r.stock_code, r.step): r for r in P.product_forecast_columns(seeds, model, names)
+         .collect()}
+    assert a.keys() == b.keys() and len(a) > 0
+    for k in a:
+        assert a[k].date == b[k].date
+        assert abs(a[k].prediction - b[k].prediction) <= 1e-6 * max(1.0, abs(b[k].prediction))

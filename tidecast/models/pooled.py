@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -102,3 +104,47 @@ def pooled_column(model: GBTRegressionModel, inputs: Mapping[str, Column],
     for weight, tree in tree_structure(model):
         total = total + F.lit(float(weight)) * _tree_column(tree, x)
     return total
+
+
+def tree_arrays(model: GBTRegressionModel) -> list[tuple[float, dict]]:
+    """Each tree as flat node arrays (feature, threshold, left, right, value;
+    ``left < 0`` marks a leaf), with its weight, for vectorized evaluation."""
+    out = []
+    for weight, tree in tree_structure(model):
+        nodes: list[list] = []
+
+        def add(node) -> int:
+            i = len(nodes)
+            nodes.append([0, 0.0, -1, -1, 0.0])
+            if node[0] == "leaf":
+                nodes[i][4] = node[1]
+            else:
+                _, f, t, left, right = node
+                nodes[i][0], nodes[i][1] = f, t
+                nodes[i][2] = add(left)
+                nodes[i][3] = add(right)
+            return i
+
+        add(tree)
+        arr = np.array(nodes, dtype=float)
+        out.append((float(weight), {"feature": arr[:, 0].astype(np.int64), "threshold": arr[:, 1],
+                                    "left": arr[:, 2].astype(np.int64),
+                                    "right": arr[:, 3].astype(np.int64), "value": arr[:, 4]}))
+    return out
+
+
+def predict_arrays(trees: list[tuple[float, dict]], x: np.ndarray) -> np.ndarray:
+    """The ensemble on every row of ``x`` at once (left when x <= threshold)."""
+    rows = np.arange(x.shape[0])
+    total = np.zeros(x.shape[0])
+    for weight, t in trees:
+        idx = np.zeros(x.shape[0], dtype=np.int64)
+        while True:
+            inner = t["left"][idx] >= 0
+            if not inner.any():
+                break
+            go_right = x[rows, t["feature"][idx]] > t["threshold"][idx]
+            nxt = np.where(go_right, t["right"][idx], t["left"][idx])
+            idx = np.where(inner, nxt, idx)
+        total += weight * t["value"][idx]
+    return total

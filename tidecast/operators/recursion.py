@@ -184,3 +184,30 @@ def recursive_forecast_np(recent: Sequence[float], last_date: pd.Timestamp, hori
         rows.append({"step": step, "date": day.date(), "prediction": pred})
         hist.insert(0, pred)
     return rows
+
+
+def recursive_forecast_batch(recent: Sequence[Sequence[float]], last_date: pd.Series,
+                             horizon: int, predict: Callable[[np.ndarray], np.ndarray],
+                             step_days: int = 1, extra: Sequence[float] = (0.0, 0.0)):
+    """The aligned recursion for many series at once (one row each): per step,
+    the inputs of every series form one matrix (same layout as
+    :func:`recursive_forecast_np`) and ``predict`` maps it to one prediction
+    per series. Yields ``(step, dates, predictions)`` per step."""
+    n = len(recent)
+    hist = np.zeros((n, 7))
+    for i, r in enumerate(recent):
+        vals = list(r)[:7]
+        hist[i, :len(vals)] = vals
+    dates = pd.to_datetime(pd.Series(last_date).reset_index(drop=True))
+    extra_cols = [np.full(n, float(e)) for e in extra]
+    for step in range(1, horizon + 1):
+        l1, l2 = hist[:, 0], hist[:, 1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            pct = np.where(l2 == 0, 0.0, (l1 / np.where(l2 == 0, 1.0, l2) - 1.0) * 100.0)
+        day = dates + pd.Timedelta(days=step * step_days)
+        cal = [day.dt.weekday, day.dt.quarter, day.dt.month, day.dt.year, day.dt.dayofyear]
+        x = np.column_stack([hist, l1, pct, np.sign(l1 - l2),
+                             *[c.to_numpy(dtype=float) for c in cal], *extra_cols])
+        pred = np.asarray(predict(x), dtype=float)
+        yield step, day.dt.date, pred
+        hist = np.column_stack([pred, hist[:, :6]])

@@ -11,6 +11,7 @@ parameters; forecasts evaluate them as Columns over the future rows.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,7 +141,43 @@ def product_boosted_demand_forecast(spark: SparkSession, tables_dir: str,
     model = fit_pooled(rows.filter(F.col("position") <= floor_share("n", 0.8)), names,
                        "y_scaled")
     seeds = latest_observations(rows, ["stock_code"], ["date"], carry=["scale"])
-
+    return product_forecast_frame(seeds, model, names, horizon)
+
+
+def product_forecast_frame(seeds: DataFrame, model, names, horizon: int = 14) -> DataFrame:
+    """Recursive forecast of every product with the shared model. The model
+    is small and the same for all series, so each task folds the horizon for
+    all its series at once: one NumPy evaluation of the trees per step for
+    the whole batch (no grouping, no shuffle)."""
+    from tidecast.models.pooled import predict_arrays, tree_arrays
+    from tidecast.operators.recursion import recursive_forecast_batch
+    trees = tree_arrays(model)
+    # model inputs from the recursion's layout: lags scaled, then the change
+    # and calendar columns (the recursion's prev_sales, index 7, is not used)
+    pick = [8, 9, 10, 11, 12, 13, 14]
+    assert names == [f"{c}_s" for c in LAGS] + PRODUCT_INPUTS[7:]
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            scale = pdf["scale"].to_numpy(dtype=float)
+
+            def predict(x):
+                features = np.column_stack([x[:, :7] / scale[:, None], x[:, pick]])
+                return predict_arrays(trees, features) * scale
+
+            for step, dates, pred in recursive_forecast_batch(
+                    list(pdf["recent"]), pdf["last_date"], horizon, predict, extra=()):
+                yield pd.DataFrame({"stock_code": pdf["stock_code"].to_numpy(), "step": step,
+                                    "date": dates.to_numpy(), "prediction": pred})
+
+    return seeds.mapInPandas(run, "stock_code string, step int, date date, prediction double")
+
+
+def product_forecast_columns(seeds: DataFrame, model, names, horizon: int = 14) -> DataFrame:
+    """The same forecast with the trees compiled to a Column inside the Spark
+    recursion fold (JVM-side, slower for many series)."""
     def predictor(inputs):
         scaled = dict(inputs)
         for c in LAGS:
