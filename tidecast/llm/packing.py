@@ -8,6 +8,7 @@ underfull sequences move, so the shuffled data is a small part of the pieces.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tidecast.llm.bpe import packed_ids
 from tidecast.llm.common import TokenizerFile, read_table, stored, tokenizer_path
 
 CAPACITY, END_OF_DOCUMENT = 4096, 1
@@ -28,7 +30,7 @@ CAPACITY, END_OF_DOCUMENT = 4096, 1
 BLOCK, FAN_IN, PASSED_ON = 200_000, 32, 20_000
 #: A sequence filled to this share is final.
 NEARLY_FULL = 0.99
-WORDS, WORD_CHARS, TEXTS_AT_ONCE = 1_000_000, 40, 256
+WORDS, WORD_CHARS, TEXTS_AT_ONCE = 400_000, 40, 64
 
 
 class WordIds:
@@ -36,10 +38,42 @@ class WordIds:
     never look past it."""
 
     def __init__(self, text: str):
+        # Spark already uses every core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.ends = {end: self._ids([end])[0] for end in ".,"}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words of letters only are encoded as one text, which is
+        much faster, and parted after the pieces that end a word."""
+        plain = [w for w in words if w.isalpha()]
+        found: dict[str, bytes] = {}
+        if plain:
+            whole = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+            ids = np.array(whole[0].ids, "<u4")
+            stops = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(stops) == len(plain):  # else some word has several parts
+                data = ids.tobytes()
+                found = {w: data[a:b] for w, a, b in zip(plain, [0, *stops.tolist()], stops.tolist())}
+        rest = [w for w in words if w not in found]
+        for word, one in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            found[word] = packed_ids(one.ids)
+        return [found[w] for w in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """Look up new words; a stop or comma after a letter is always its own token."""
+        stems = [w[:-1] if w[-1:] in self.ends and w[-2:-1].isalpha() else w for w in words]
+        new = list({s for s in stems if s not in self.known})
+        self.known.update(zip(new, self._ids(new)))
+        for word, stem in zip(words, stems):
+            if word is not stem:
+                self.known[word] = self.known[stem] + self.ends.get(word[len(stem):], b"")
 
     def encode(self, texts: list[str], last: bytes) -> list[bytes]:
         known = self.known
@@ -47,13 +81,12 @@ class WordIds:
             known.clear()
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
         new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(
-                new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn(new)
         packed = [b"".join([*map(known.__getitem__, words), last]) for words in split]
         for word in new:
             if len(word) > WORD_CHARS:
-                del known[word]
+                known.pop(word, None)
+                known.pop(word[:-1], None)
         return packed
 
 
@@ -84,12 +117,13 @@ def cut_pieces(docs: DataFrame, key: str = "doc_id", ids: str = "ids",
     """One row per piece of at most ``capacity`` tokens: the document's key,
     ``piece``, ``start``, ``length`` and ``ids_crc32``. Documents without ids
     give no piece."""
-    tokens = F.octet_length(ids) / 4
+    # slices of an empty list stay empty, so no filter makes Spark tokenise twice
     parts = F.expr(f"""transform(
-        sequence(0, cast(ceil(octet_length({ids}) / {4 * capacity}) as int) - 1),
+        slice(sequence(0, cast(octet_length({ids}) div {4 * capacity} as int)), 1,
+              cast(ceil(octet_length({ids}) / {4 * capacity}) as int)),
         i -> named_struct('piece', i, 'cut', substring({ids}, i * {4 * capacity} + 1, {4 * capacity})))""")
     return (
-        docs.where(tokens > 0).select(F.col(key), F.inline(parts))
+        docs.select(F.col(key), F.inline(parts))
         .select(
             key, "piece",
             (F.col("piece").cast("long") * capacity).alias("start"),

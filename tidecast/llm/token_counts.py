@@ -8,11 +8,13 @@ and summing gives the token counts. Nothing is shuffled.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +24,40 @@ from tidecast.llm.bpe import REMEMBERED, REMEMBERED_CHARS, pre_tokens
 from tidecast.llm.common import TokenizerFile, read_table, tokenizer_path
 
 #: Texts whose distinct pre-tokens are looked up together.
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 64
 
 
 class PieceCounts:
     """Piece counts per distinct pre-token of a byte-level BPE tokenizer."""
 
     def __init__(self, text: str):
+        # Spark already uses every core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.starts_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts_blank[[i for piece, i in vocabulary.items() if piece[0] == "Ġ"]] = True
         self.known: dict[str, int] = {}
 
+    def pieces(self, words: list[str]) -> dict[str, int]:
+        """Pieces of each pre-token. Those of a blank and letters are encoded as one
+        text, which is much faster, and parted where a piece starts with a blank."""
+        plain = [w for w in words if w[0] == " " and w[1:].isalpha()]
+        found: dict[str, int] = {}
+        if plain:
+            whole = self.tokenizer.encode_batch_fast(["".join(plain)], add_special_tokens=False)
+            ids = whole[0].ids
+            starts = np.flatnonzero(self.starts_blank[ids])
+            if len(starts) == len(plain):  # else some pre-token has several parts
+                found = dict(zip(plain, np.diff(starts, append=len(ids)).tolist()))
+        rest = [w for w in words if w not in found]
+        sizes = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return found | dict(zip(rest, map(len, sizes)))
+
     def frequencies(self, text: str) -> tuple[Counter, int]:
         """How often each pre-token occurs, and the number of special tokens."""
         if self.special is None or not self.special.search(text):
@@ -51,8 +73,7 @@ class PieceCounts:
         if len(known) > REMEMBERED:
             known.clear()
         new = list({w for words, _ in tables for w in words if w not in known})
-        sizes = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, map(len, sizes)))
+        known.update(self.pieces(new))
         counts = [special + sum(known[w] * n for w, n in words.items())
                   for words, special in tables]
         for word in new:
