@@ -201,7 +201,8 @@ def missed_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
 
     Two sets this similar share a shingle among the rarest quarter of either,
     whatever order is used; with the rarest first, that quarter of an edited copy
-    holds what is its own, so a large family of copies gives few pairs.
+    holds mostly what is its own. What a set shares with nobody also bounds what two
+    sets can have in common, so a large family of copies gives few pairs.
     """
     labelled = buckets.join(labels, F.col("class") == F.col("node"), "left").select(
         "bucket", "class", F.coalesce("component", "class").alias("component"))
@@ -215,18 +216,26 @@ def missed_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
     shared = single.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     common = single.join(shared, "shingle")
     # shingles held by one class alone come first and pair with nothing
-    rarest = F.expr(f"n - cast(ceil(n * {SIMILARITY_PERCENT} / 100) as int) + 1")
+    room = F.expr(f"n - (n * {SIMILARITY_PERCENT} + 99) div 100 + 1 - alone").cast("int")
     kept = (common.groupBy("class", "component", "n")
             .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("known"))
-            .withColumn("room", rarest - (F.col("n") - F.size("known")))
+            .withColumn("alone", F.col("n") - F.size("known")).withColumn("room", room)
             .where("room > 0")
-            .select("class", "component", "n", F.explode(F.expr("slice(known, 1, room)")).alias("k"))
-            .select("class", "component", "n", F.col("k.shingle").alias("shingle")))
+            .select("class", "component", "n", (F.col("n") - F.col("alone")).alias("shared"), "alone",
+                    F.posexplode(F.expr("slice(known, 1, room)")).alias("nth", "k"))
+            .select("class", "component", "n", "shared", (F.col("alone") + F.col("nth") + 1).alias("nth"),
+                    F.col("k.shingle").alias("shingle")))
     kept = stored(kept, "prefixes")
-    other = kept.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class", "component", "n")))
-    return (kept.join(other, "shingle")
-            .where("class < class_b and component != component_b")
-            .where(100 * F.least("n", "n_b") >= SIMILARITY_PERCENT * F.greatest("n", "n_b"))
+    # the smaller set of a pair must show a common shingle even earlier
+    whole = 100 + SIMILARITY_PERCENT
+    early = F.expr(f"nth <= n - (n * {2 * SIMILARITY_PERCENT} + {whole - 1}) div {whole} + 1")
+    smaller = kept.where(early).select(
+        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("class", "component", "n", "shared")))
+    most = F.least("shared", "shared_b")  # shingles that the two can have in common
+    return (kept.join(smaller, "shingle")
+            .where("component != component_b and (n_b < n or n_b = n and class_b < class)")
+            .where(100 * F.col("n_b") >= SIMILARITY_PERCENT * F.col("n"))
+            .where(100 * most >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_b") - most))
             .select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct())
 
 
