@@ -37,7 +37,7 @@ LATIN_PRE_TOKEN = re.compile(
 NOT_LATIN = re.compile("[^\x00-ɏ\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 ANY_SCRIPT = pre_tokenizers.ByteLevel(add_prefix_space=False)
 #: Distinct pre-tokens a task remembers, and the longest that it remembers.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 300_000, 40
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -64,18 +64,41 @@ def packed_ids(ids: list[int]) -> bytes:
     return numbers.tobytes()
 
 
-class BytePairCodec:
-    """Encode and decode with a byte-level BPE vocabulary file (JSON)."""
+class PieceBytes:
+    """The bytes of every piece in one buffer with an offset table."""
 
-    def __init__(self, text: str):
-        spec = json.loads(text)
+    def __init__(self, spec: dict):
         letters = byte_letters()
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        pieces = [b""] * size
+        vocab = spec["model"]["vocab"]
+        self.pieces = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for word, i in vocab.items():
-            pieces[i] = bytes(letters[c] for c in word)
+            self.pieces[i] = bytes(letters[c] for c in word)
+        whole = list(self.pieces)
+        for content, i in self.special.items():
+            whole[i] = content.encode()
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in whole])])
+        self.buffer = np.frombuffer(b"".join(whole), dtype=np.uint8)
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
+        ids = np.frombuffer(packed, dtype="<u4")
+        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        source = np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
+        return self.buffer[source].tobytes().decode("utf-8", errors="replace")
+
+
+class BytePairEncoder:
+    """Encode with a byte-level BPE vocabulary file (JSON)."""
+
+    def __init__(self, text: str):
+        spec = json.loads(text)
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        table = PieceBytes(spec)
+        self.special, pieces = table.special, table.pieces
+        size = len(pieces)
         #: (left, right) -> merged piece, and each piece's own last merge.
         self.merged: dict[tuple[int, int], int] = {}
         self.parts = [(i, i) for i in range(size)]
@@ -102,10 +125,6 @@ class BytePairCodec:
         self.splits = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
-        for content, i in self.special.items():
-            pieces[i] = content.encode()
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
-        self.buffer = np.frombuffer(b"".join(pieces), dtype=np.uint8)
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether the merge rules leave ``left`` and ``right`` side by side: no
@@ -177,20 +196,17 @@ class BytePairCodec:
                 out += [known.get(w) or packed(w) for w in pre_tokens(part)]
         return b"".join(out)
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, dtype="<u4")
-        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        source = np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
-        return self.buffer[source].tobytes().decode("utf-8", errors="replace")
+
+@lru_cache(maxsize=2)
+def encoder(file: TokenizerFile) -> BytePairEncoder:
+    """The encoder of a vocabulary, built once per Python worker."""
+    return BytePairEncoder(file.text)
 
 
 @lru_cache(maxsize=2)
-def codec(file: TokenizerFile) -> BytePairCodec:
-    """The codec of a vocabulary, built once per Python worker."""
-    return BytePairCodec(file.text)
+def piece_bytes(file: TokenizerFile) -> PieceBytes:
+    """The decoder's tables, far smaller than the encoder's."""
+    return PieceBytes(json.loads(file.text))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text",
@@ -202,7 +218,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text",
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = codec(file).encode
+        encode = encoder(file).encode
         for texts in batches:
             yield texts.map(encode)
 
@@ -217,7 +233,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids",
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode = codec(file).decode
+        decode = piece_bytes(file).decode
         for packed in batches:
             yield packed.map(decode)
 

@@ -19,16 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import fold_of, read_table
+from tidecast.llm.common import fold_of, read_table, stored
 
 ORDER = 4
 #: Bounds of the model: n-grams kept per language, most frequent first, and the
-#: known texts that calibrate the rejection.
+#: known texts that calibrate the rejection, about.
 GRAMS_PER_LANGUAGE, CALIBRATION_TEXTS = 200_000, 4_000
 #: Rejection: so far above the highest known cross-entropy, and more for few letters.
 SLACK, SHORT_SLACK = 1.5, 6.0
 #: Letters that count in the confidence, and distinct words a task remembers.
-LETTERS_WEIGHED, WORDS = 40, 600_000
+LETTERS_WEIGHED, WORDS = 40, 250_000
 UNKNOWN = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -215,8 +215,10 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     if grams.empty:
         return None
     identifier = Identifier(LanguageModels(grams))
-    known = (rows.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS)
-             .select("lang", F.col("text")))
+    # picked by a hash of the text, so that nothing is sorted or scored in vain
+    share = min(1.0, CALIBRATION_TEXTS / rows.count())
+    known = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+                   .dropDuplicates(), "known")
     calibrate = with_language(known, identifier, "text").select("lang", "lang_pred", "cross_entropy")
     highest = (calibrate.where("lang = lang_pred").groupBy("lang")
                .agg(F.percentile("cross_entropy", 0.99).alias("high")).toPandas())

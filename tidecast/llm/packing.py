@@ -30,7 +30,7 @@ CAPACITY, END_OF_DOCUMENT = 4096, 1
 BLOCK, FAN_IN, PASSED_ON = 200_000, 32, 20_000
 #: A sequence filled to this share is final.
 NEARLY_FULL = 0.99
-WORDS, WORD_CHARS, TEXTS_AT_ONCE = 400_000, 40, 64
+WORDS, WORD_CHARS, TEXTS_AT_ONCE = 300_000, 40, 64
 
 
 class WordIds:
@@ -250,7 +250,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Tokenise documents, cut those beyond the capacity, and pack all pieces."""
     slim = docs.select(key, text)
-    return pack(cut_pieces(tokenized(slim, tokenizer, text), key))
+    # written first, so that a task never holds two Python workers
+    return pack(stored(cut_pieces(tokenized(slim, tokenizer, text), key), "pieces"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ TOXIC_TEXTS, UNLABELLED_TEXTS, FEATURES = 4_000, 12_000, 4_096
 #: Letters of word parts. A feature must be so many times as common in toxic texts
 #: as in all, and by so many standard deviations.
 PART_LETTERS, LIFT, DEVIATIONS = (4, 5), 3, 4
-WORDS = 600_000
+WORDS = 250_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
