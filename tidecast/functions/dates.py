@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 UPLOAD_DATE_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}"
     r"( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    r"|T([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]\d{2}:\d{2})?$"
+    r"|T([01]\d|2[0-3]):[0-5]\d:[0-5]\d[+-]\d{2}:\d{2})?\z"
 )
 
 

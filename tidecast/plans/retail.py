@@ -180,7 +180,7 @@ def nation_store_weekly_changes(spark: SparkSession, tables_dir: str) -> DataFra
 # --------------------------------------------------------- store signals
 
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _decimal_text(c: str, missing: Column) -> Column:

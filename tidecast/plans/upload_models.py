@@ -307,10 +307,10 @@ def stacked_blend(features: DataFrame, boosted: DataFrame, seasonal: DataFrame)
     b = _family_predictions(features, boosted)
     s = _family_predictions(features, seasonal)
     long = union_predictions({"boosted": [b], "seasonal": [s]})
-    # several rows on one date: the first row in file order speaks for the date
+    # several test rows on one date: the first in file order speaks for the date
     aligned = align_predictions(long, U.KEYS, ["boosted", "seasonal"], tie=["row_no"])
     first = Window.partitionBy("upload_id", "date").orderBy("row_no")
-    actuals = (features.select("upload_id", "date", "row_no", F.col("sales").alias("actual"))
+    actuals = (b.select("upload_id", "date", "row_no", "actual")
                .withColumn("_rn", F.row_number().over(first)).filter("_rn = 1"))
     aligned = aligned.join(actuals.select("upload_id", "date", "actual"),
                            ["upload_id", "date"], "left")

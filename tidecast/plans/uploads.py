@@ -38,9 +38,8 @@ def read_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sales_uploads")
 
 
-# Uploads above this many rows are processed in chunks (see
-# tidecast.operators.hot_series) instead of one window task per upload.
-HOT_UPLOAD_ROWS = 2_000_000
+# Windows run over contiguous chunks of so many rows (see
+# tidecast.operators.hot_series): an ordinary upload is one chunk, a huge one many.
 CHUNK_ROWS = 250_000
 
 
@@ -65,12 +64,6 @@ def accepted_rows(raw: DataFrame, hot: bool = False) -> DataFrame:
     return parsed.join(good.select(*KEYS), KEYS, "left_semi")
 
 
-def largest_upload_rows(raw: DataFrame) -> int:
-    """Row count of the largest upload (one small aggregate job)."""
-    top = raw.groupBy(*KEYS).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
 def validation_report(raw: DataFrame) -> DataFrame:
     """Per upload: row count, bad dates, repeated dates, null targets, the
     date span, and whether it is accepted (no bad date)."""
@@ -115,12 +108,9 @@ def features_from_rows(rows: DataFrame, chunk_rows: int | None = None) -> DataFr
     return out.select(*FEATURE_COLUMNS, "position", "n")
 
 
-def feature_table(raw: DataFrame, chunk_rows: int | None = None) -> DataFrame:
-    """The feature table with ``position`` and ``n``. Unless ``chunk_rows`` is
-    given, the size of the largest upload decides: above HOT_UPLOAD_ROWS the
-    chunked plan is used, so one big upload does not become one task."""
-    if chunk_rows is None and largest_upload_rows(raw) > HOT_UPLOAD_ROWS:
-        chunk_rows = CHUNK_ROWS
+def feature_table(raw: DataFrame, chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+    """The feature table with ``position`` and ``n``, by one plan for uploads of
+    any size. Without ``chunk_rows`` each upload is one window."""
     return features_from_rows(accepted_rows(raw, hot=bool(chunk_rows)), chunk_rows)
 
 
@@ -313,12 +303,8 @@ def sequence_samples(features: DataFrame, length: int = 24, ratio: float = 0.8,
 
 
 def upload_sequence_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Samples for the sequence network: 24 preceding calendar rows per target.
-    One size check chooses the chunked plan for both the features and the
-    windows when an upload is very large."""
-    raw = read_uploads(spark, tables_dir)
-    chunk_rows = CHUNK_ROWS if largest_upload_rows(raw) > HOT_UPLOAD_ROWS else 0
-    return sequence_samples(feature_table(raw, chunk_rows), chunk_rows=chunk_rows or None)
+    """Samples for the sequence network: 24 preceding calendar rows per target."""
+    return sequence_samples(positioned_feature_table(spark, tables_dir), chunk_rows=CHUNK_ROWS)
 
 
 def seed_state(features: DataFrame, keys=KEYS, order=ORDER, k: int = 7) -> DataFrame:
@@ -548,14 +534,15 @@ def run_upload_feature_table(spark: SparkSession, tables_dir: str, out_path: str
 
 def load_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored feature table without the markers of rejected uploads."""
-    return spark.read.parquet(path).filter(F.col("row_no").isNotNull()).select(
+    from tidecast.sources.sinks import read_partitions
+    return read_partitions(spark, path, ["upload_id"]).filter(F.col("row_no").isNotNull()).select(
         *FEATURE_COLUMNS)
 
 
 def run_upload_validation_report(spark: SparkSession, tables_dir: str, out_path: str) -> None:
     """Write the report per upload; later jobs read only accepted uploads."""
     from tidecast.sources.sinks import replace_partitions
-    replace_partitions(upload_validation_report(spark, tables_dir), out_path, ["accepted"])
+    replace_partitions(upload_validation_report(spark, tables_dir), out_path, ["upload_id"])
 
 
 def run_upload_backtest_report(spark: SparkSession, tables_dir: str, out_path: str,

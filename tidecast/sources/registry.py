@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.sources.sinks import read_partitions
+
 
 def save_fit(fits: DataFrame, root: str, family: str, key: str, params: Sequence[str],
              inputs: Sequence[str] = (), experiment: str = "default") -> None:
@@ -33,7 +35,7 @@ def load_fit(spark: SparkSession, root: str, family: str, params_schema: str,
              experiment: str | None = None) -> DataFrame:
     """The latest fit per series of ``family`` (and ``experiment`` if given),
     with the parameters parsed back with ``params_schema``."""
-    fits = spark.read.parquet(root).filter(F.col("family") == family)
+    fits = read_partitions(spark, root, ["family", "experiment"]).filter(F.col("family") == family)
     if experiment is not None:
         fits = fits.filter(F.col("experiment") == experiment)
     w = Window.partitionBy("series").orderBy(F.col("version").desc(),

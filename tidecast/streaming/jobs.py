@@ -46,6 +46,16 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Stream a whole table of ``tables_dir``, be it one file or a folder of parts."""
+    name = f"{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_stream(spark, f"{tables_dir}/{name}", table)
+    return read_stream(spark, tables_dir, table, file_name=name)
+
+
 def _run_folder(spark: SparkSession, job: str) -> str:
     return state_dir(spark, f"{job}/{uuid.uuid4().hex}")
 
@@ -76,7 +86,7 @@ def read_invoice_daily(spark: SparkSession, table: str) -> DataFrame:
 def invoice_stream_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily shop sales kept up to date as invoice lines stream in."""
     run = _run_folder(spark, "invoice_stream_daily_sales")
-    lines = read_stream(spark, tables_dir, "invoice_lines", file_name="invoice_lines.parquet")
+    lines = table_stream(spark, tables_dir, "invoice_lines")
     start_invoice_daily_stream(lines, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return read_invoice_daily(spark, f"{run}/table")
 
@@ -111,8 +121,7 @@ def weather_payload_stream_daily(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily mean weather per location from streamed responses, latest fetch winning."""
     run = _run_folder(spark, "weather_payload_stream_daily")
     sink = weather_upsert(run)
-    payloads = read_stream(spark, tables_dir, "weather_payloads",
-                           file_name="weather_payloads.parquet")
+    payloads = table_stream(spark, tables_dir, "weather_payloads")
     start_weather_stream(payloads, sink, f"{run}/checkpoint").awaitTermination()
     return sink.read(spark).select(*WEATHER_COLUMNS)
 
@@ -133,7 +142,7 @@ def epoch_log_stream_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's best epoch tracked while its epoch log streams in."""
     run = _run_folder(spark, "epoch_log_stream_best")
     sink = epoch_upsert(run)
-    logs = read_stream(spark, tables_dir, "epoch_logs", file_name="epoch_logs.parquet")
+    logs = table_stream(spark, tables_dir, "epoch_logs")
     (logs.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(sink)
      .trigger(availableNow=True).start().awaitTermination())
     return sink.read(spark).select("run_id", "epochs", "best_epoch", "best_val_error",
@@ -161,7 +170,7 @@ def upload_stream_feature_upsert(spark: SparkSession, tables_dir: str) -> DataFr
     """The upload feature table maintained as upload rows stream in."""
     run = _run_folder(spark, "upload_stream_feature_upsert")
     sink = upload_upsert(run)
-    rows = read_stream(spark, tables_dir, "sales_uploads", file_name="sales_uploads.parquet")
+    rows = table_stream(spark, tables_dir, "sales_uploads")
     (rows.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(sink)
      .trigger(availableNow=True).start().awaitTermination())
     return sink.read(spark).select(*STREAM_FEATURES)
