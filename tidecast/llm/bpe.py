@@ -37,7 +37,7 @@ LATIN_PRE_TOKEN = re.compile(
 NOT_LATIN = re.compile("[^\x00-ɏ\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 ANY_SCRIPT = pre_tokenizers.ByteLevel(add_prefix_space=False)
 #: Distinct pre-tokens a task remembers, and the longest that it remembers.
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED, REMEMBERED_CHARS = 600_000, 40
 
 
 def pre_tokens(text: str) -> list[str]:

@@ -143,7 +143,9 @@ def fit_toxicity(texts: DataFrame, confirmed: DataFrame, prior: float, key: str
               .orderBy(F.xxhash64("id")).limit(TOXIC_TEXTS).withColumn("toxic", F.lit(True)))
     others = (slim.select("id").orderBy(F.xxhash64("id", F.lit(1))).limit(UNLABELLED_TEXTS)
               .withColumn("toxic", F.lit(False)))
-    chosen = stored(slim.join(picked.union(others), "id").select("toxic", "text")
+    # a stored list has a known size, so Spark sends it to the texts and not the reverse
+    picks = stored(picked.union(others), "picks")
+    chosen = stored(slim.join(picks, "id").select("toxic", "text")
                     .dropDuplicates().repartition(max(8, slim.sparkSession.sparkContext.defaultParallelism)), "chosen")
     sizes = {r["toxic"]: r["n"] for r in chosen.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(True):
