@@ -230,9 +230,13 @@ def missed_pairs(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> Data
     whole = 100 + SIMILARITY_PERCENT
     early = F.expr(f"nth <= n - (n * {2 * SIMILARITY_PERCENT} + {whole - 1}) div {whole} + 1")
     smaller = kept.where(early).select(
-        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("class", "component", "n", "shared")))
+        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("class", "component", "n", "shared", "nth")))
     most = F.least("shared", "shared_b")  # shingles that the two can have in common
+    # both sets are in one order, so after the first common shingle only what
+    # follows it in both can be common too; later ones needn't find the pair again
+    following = F.least(F.col("n") - F.col("nth"), F.col("n_b") - F.col("nth_b"))
     return (kept.join(smaller, "shingle")
+            .where(whole * (following + 1) >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_b")))
             .where("component != component_b and (n_b < n or n_b = n and class_b < class)")
             .where(100 * F.col("n_b") >= SIMILARITY_PERCENT * F.col("n"))
             .where(100 * most >= SIMILARITY_PERCENT * (F.col("n") + F.col("n_b") - most))
