@@ -1,4 +1,4 @@
-"""Physical plans and invariants: keyed jobs shuffle once on their series key,
+"""Physical plans and invariants: keyed jobs shuffle on their series key only,
 never gather a series set into one partition, stay in the JVM, read only
 the columns they use, and give the same rows for any partition count."""
 
@@ -17,12 +17,12 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("job", [uploads.upload_feature_table, uploads.upload_naive_backtest,
                                  uploads.feature_scaler_fit])
-def test_upload_jobs_shuffle_once_on_upload_and_stay_in_jvm(spark, small_dir, job):
+def test_upload_jobs_shuffle_on_upload_or_its_chunks_and_stay_in_jvm(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
-    exchanges = re.findall(r"Exchange (\w+)\(([^)]*)", plan)
-    hashes = [e for e in exchanges if e[0] == "hashpartitioning"]
-    assert hashes and all(h[1].startswith("upload_id") for h in hashes)
-    assert len({h[1] for h in hashes}) == 1
+    hashes = {re.sub(r"#\d+L?|, \d+$", "", keys)
+              for keys in re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)}
+    # uploads, their row counts by day and block, and their chunks
+    assert hashes == {"upload_id", "upload_id, date, _block", "upload_id, _chunk"}
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 

@@ -1,25 +1,27 @@
-"""Feature and sequence windows for series too large for one task.
+"""Feature and sequence windows for series of any size, by one plan.
 
 A window partitioned by the series key runs each series in one task; if one
 series holds a large share of all rows, that task does that share alone.
-Here a series is cut into contiguous chunks ``(keys, day, tie div C)`` of at
-most ``C`` rows, which spread over all tasks:
+Here a series is cut into contiguous chunks of about ``C`` rows, which spread
+over all tasks. An ordinary series is one chunk, a huge one many:
 
-1. chunk-local windows give each row its local position, local lags and the
+1. rows are counted per series, day and block of ``C`` tie numbers, and the
+   running totals of those counts say in which chunk each such group falls;
+2. chunk-local windows give each row its local position, local lags and the
    last non-null target so far in the chunk;
-2. one small summary row per chunk (row count, last non-null target, its last
+3. one small summary row per chunk (row count, last non-null target, its last
    eight rows) is windowed per series, giving each chunk its position offset,
    the value carried in from earlier chunks, and a *halo*: the eight rows
    just before the chunk with their carried values;
-3. the summaries are joined back on the chunk key (the big side is already
+4. the summaries are joined back on the chunk key (the big side is already
    partitioned by it), and values that reach before the chunk start are read
    from the halo.
 
-The big rows are shuffled once, on the chunk key; only the summaries (one
-row per chunk) are windowed per series. :func:`chunked_features` equals the
-plain per-series windows of the upload-variant feature table, with
-``position`` (1-based, in day then ``tie`` order) and ``n`` added;
-:func:`chunked_windows` equals a ``collect_list`` over the preceding rows.
+Only the counts and the summaries are windowed per series.
+:func:`chunked_features` equals the plain per-series windows of the
+upload-variant feature table, with ``position`` (1-based, in day then ``tie``
+order) and ``n`` added; :func:`chunked_windows` equals a ``collect_list`` over
+the preceding rows.
 """
 
 from __future__ import annotations
@@ -46,19 +48,36 @@ def _move(cur: Column, prev: Column) -> Column:
         sign_int(cur - F.coalesce(prev, F.lit(0.0))))
 
 
+def with_chunks(rows: DataFrame, keys: Sequence[str], day: str, tie: str,
+                chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``, the number of the contiguous piece of its series (in day,
+    then ``tie`` order) that a row is in, and partition the rows by it. A piece
+    has fewer than twice ``chunk_rows`` rows."""
+    group = [*keys, day, "_block"]
+    blocked = rows.withColumn("_block", F.floor(F.col(tie) / F.lit(chunk_rows)).cast("bigint"))
+    before = Window.partitionBy(*keys).orderBy(day, "_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    chunks = blocked.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *group, F.floor(rows_before / F.lit(chunk_rows)).cast("bigint").alias("_chunk"))
+    # explicit, as rows that come partitioned by series would stay so
+    return blocked.join(chunks, group).drop("_block").repartition(*keys, "_chunk")
+
+
 def chunk_summaries(local: DataFrame, keys: Sequence[str], chunk: Sequence[str], y: str,
                     day: str, tie: str) -> DataFrame:
     """One row per chunk: ``_offset`` (rows before it), ``_carry`` (last
     non-null target before it), ``n`` and ``_halo`` (the HALO rows before it,
     newest first, as ``(y, f)`` with ``f`` the carried-forward value)."""
+    place = F.struct(day, tie)
     tail = F.when(F.col("_r_desc") <= HALO, F.struct(
-        F.col(tie).alias("t"), F.col(y).cast("double").alias("y"),
+        place.alias("t"), F.col(y).cast("double").alias("y"),
         F.col("_f_local").cast("double").alias("f_local")))
     s = local.groupBy(*chunk).agg(
         F.count(F.lit(1)).alias("_cnt"),
-        F.max_by(F.col(y), F.when(F.col(y).isNotNull(), F.col(tie))).alias("_lnn"),
+        F.max_by(F.col(y), F.when(F.col(y).isNotNull(), place)).alias("_lnn"),
         F.sort_array(F.collect_list(tail)).alias("_tail"))
-    ws = Window.partitionBy(*keys).orderBy(day, "_chunk")
+    ws = Window.partitionBy(*keys).orderBy("_chunk")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     s = s.withColumns({
         "_offset": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
@@ -77,17 +96,18 @@ def chunked_features(rows: DataFrame, keys: Sequence[str], y: str = "sales",
                      day: str = "date", tie: str = "row_no", chunk_rows: int = 100_000,
                      lags: int = 7) -> DataFrame:
     """Upload-variant feature columns (raw, before zero-filling) plus
-    ``position`` and ``n``, computed in chunks of at most ``chunk_rows`` rows.
+    ``position`` and ``n``, computed in chunks of about ``chunk_rows`` rows.
     ``tie`` must be unique within a series and order rows within a day."""
     keys = list(keys)
-    chunk = [*keys, day, "_chunk"]
-    base = rows.withColumn("_chunk", F.floor(F.col(tie) / F.lit(chunk_rows)).cast("bigint"))
-    wl = Window.partitionBy(*chunk).orderBy(tie)
+    chunk = [*keys, "_chunk"]
+    base = with_chunks(rows, keys, day, tie, chunk_rows)
+    wl = Window.partitionBy(*chunk).orderBy(day, tie)
+    newest = Window.partitionBy(*chunk).orderBy(F.col(day).desc(), F.col(tie).desc())
     local = base.withColumns({
         "_r": F.row_number().over(wl),
         "_f_local": F.last(F.col(y), ignorenulls=True).over(
             wl.rowsBetween(Window.unboundedPreceding, 0)),
-        "_r_desc": F.row_number().over(Window.partitionBy(*chunk).orderBy(F.col(tie).desc())),
+        "_r_desc": F.row_number().over(newest),
     })
     out = local.join(chunk_summaries(local, keys, chunk, y, day, tie), chunk)
     r, halo = F.col("_r"), F.col("_halo")
@@ -118,27 +138,27 @@ def chunked_features(rows: DataFrame, keys: Sequence[str], y: str = "sales",
 
 
 def chunked_windows(rows: DataFrame, part: Sequence[str], vector: Column, length: int,
-                    day: str = "date", tie: str = "row_no",
-                    chunk_rows: int = 100_000) -> DataFrame:
+                    position: str = "position", chunk_rows: int = 100_000) -> DataFrame:
     """Add ``window``: the ``vector`` values (an array of doubles) of the
     ``length`` rows before each row within its ``part`` (oldest first; fewer
-    at the part's start),
-    computed in chunks of at most ``chunk_rows`` rows with a halo of the
-    ``length`` rows before each chunk taken from per-chunk summaries."""
+    at the part's start), computed in chunks of at most ``chunk_rows`` rows with
+    a halo of the ``length`` rows before each chunk taken from per-chunk
+    summaries. ``position`` numbers the rows of a series in order."""
     part = list(part)
-    chunk = [*part, day, "_chunk"]
-    base = rows.withColumns({"_chunk": F.floor(F.col(tie) / F.lit(chunk_rows)).cast("bigint"),
-                             "_vec": vector})
-    wl = Window.partitionBy(*chunk).orderBy(tie)
+    chunk = [*part, "_chunk"]
+    base = rows.withColumns({
+        "_chunk": F.floor(F.col(position) / F.lit(chunk_rows)).cast("bigint"),
+        "_vec": vector}).repartition(*chunk)
+    wl = Window.partitionBy(*chunk).orderBy(position)
     local = base.withColumns({
         "_r": F.row_number().over(wl),
         "_local": F.collect_list("_vec").over(wl.rowsBetween(-length, -1)),
-        "_r_desc": F.row_number().over(Window.partitionBy(*chunk).orderBy(F.col(tie).desc())),
+        "_r_desc": F.row_number().over(Window.partitionBy(*chunk).orderBy(F.col(position).desc())),
     })
-    tail = F.when(F.col("_r_desc") <= length, F.struct(F.col(tie).alias("t"),
+    tail = F.when(F.col("_r_desc") <= length, F.struct(F.col(position).alias("t"),
                                                         F.col("_vec").alias("v")))
     s = local.groupBy(*chunk).agg(F.sort_array(F.collect_list(tail)).alias("_tail"))
-    ws = Window.partitionBy(*part).orderBy(day, "_chunk")
+    ws = Window.partitionBy(*part).orderBy("_chunk")
     s = s.withColumn("_prev", F.flatten(F.collect_list(
         F.transform("_tail", lambda e: e["v"])).over(ws.rowsBetween(-length, -1))))
     start = F.greatest(F.size("_prev") - length + 1, F.lit(1))
