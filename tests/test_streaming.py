@@ -98,6 +98,18 @@ def test_upload_stream_equals_batch(spark, tmp_path, small_dir):
     _assert_same(_rows(got, J.STREAM_FEATURES), _rows(want, J.STREAM_FEATURES))
 
 
+def test_rows_uploaded_again_replace_the_earlier_ones(spark, tmp_path):
+    sink = J.upload_upsert(str(tmp_path))
+    schema = ("upload_id STRING, row_no BIGINT, date STRING, sales_data_current DOUBLE, "
+              "temperature DOUBLE, promo BOOLEAN, note STRING")
+    for batch, sales in enumerate([9.0, 2.0, 6.0]):
+        rows = [("u", 2, "2024-01-02", sales, None, None, None)]
+        if batch == 0:
+            rows.append(("u", 1, "2024-01-01", 5.0, None, None, None))
+        sink(spark.createDataFrame(rows, schema), batch)
+        assert {r.row_no: r.sales for r in sink.read(spark).collect()} == {1: 5.0, 2: sales}
+
+
 def test_registered_stream_jobs_run(spark, small_dir):
     assert J.invoice_stream_daily_sales(spark, small_dir).count() > 0
     assert J.epoch_log_stream_best(spark, small_dir).count() > 0

@@ -28,7 +28,7 @@ from tidecast.plans.training_logs import best_checkpoint
 from tidecast.plans.weather import MEASURES, daily_weather, latest_payloads
 from tidecast.session import state_dir
 from tidecast.sources.tables import SCHEMAS
-from tidecast.streaming.upsert import BUCKET, BucketUpsert, replace_keys_sink
+from tidecast.streaming.upsert import BATCH, BUCKET, BucketUpsert, replace_keys_sink
 
 BUCKETS = 64
 
@@ -97,7 +97,7 @@ WEATHER_COLUMNS = ["lat", "lng", "date", "fetched_at", "hours", *MEASURES.keys()
 
 
 def _weather_result(landed: DataFrame) -> DataFrame:
-    latest = latest_payloads(landed)
+    latest = latest_payloads(landed.drop(BATCH))
     buckets = landed.select("lat", "lng", BUCKET).distinct()
     daily = daily_weather(latest).filter(F.col("has_data") & (F.col("hours") > 0))
     return daily.join(buckets, ["lat", "lng"]).select(*WEATHER_COLUMNS, BUCKET)
@@ -131,7 +131,7 @@ def weather_payload_stream_daily(spark: SparkSession, tables_dir: str) -> DataFr
 
 def _epoch_result(landed: DataFrame) -> DataFrame:
     buckets = landed.select("run_id", BUCKET).distinct()
-    return best_checkpoint(landed.drop(BUCKET)).join(buckets, "run_id")
+    return best_checkpoint(landed.drop(BUCKET, BATCH)).join(buckets, "run_id")
 
 
 def epoch_upsert(run: str) -> BucketUpsert:
@@ -157,7 +157,12 @@ STREAM_FEATURES = ["upload_id", "row_no", "date", "sales", "lag_1", "lag_7", "pr
 
 def _upload_result(landed: DataFrame) -> DataFrame:
     buckets = landed.select("upload_id", BUCKET).distinct()
-    feats = U.feature_table(landed.drop(BUCKET).dropDuplicates(["upload_id", "row_no"]))
+    # a row that was uploaded again counts as its latest batch has it
+    values = [c for c in landed.columns if c not in ("upload_id", "row_no", BUCKET, BATCH)]
+    latest = landed.groupBy("upload_id", "row_no").agg(
+        F.max(F.struct(BATCH, *values)).alias("_row"))
+    feats = U.feature_table(latest.select("upload_id", "row_no",
+                                          *[F.col("_row")[c].alias(c) for c in values]))
     return feats.select(*STREAM_FEATURES).join(buckets, "upload_id")
 
 

@@ -49,8 +49,9 @@ def bucket_of(cols: Sequence[str], buckets: int):
 class BucketUpsert:
     """foreachBatch sink that recomputes touched hash buckets from landed rows.
 
-    ``recompute`` maps all landed raw rows of some buckets (with the
-    ``_bucket`` column) to result rows; it must keep ``_bucket``.
+    ``recompute`` maps all landed raw rows of some buckets (with the columns
+    ``_bucket`` and ``_batch``, the number of the batch that brought a row) to
+    result rows; it must keep ``_bucket``.
     """
 
     def __init__(self, landing: str, table: str, keys: Sequence[str], buckets: int,
@@ -67,8 +68,7 @@ class BucketUpsert:
         touched = sorted({r[0] for r in rows.select(BUCKET).distinct().collect()})
         if not touched:
             return
-        landed = (spark.read.parquet(self.landing)
-                  .filter(F.col(BUCKET).isin(touched)).drop(BATCH))
+        landed = spark.read.parquet(self.landing).filter(F.col(BUCKET).isin(touched))
         result = self.recompute(landed).withColumn(PLACEHOLDER, F.lit(False))
         marks = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").withColumn(
             PLACEHOLDER, F.lit(True))
