@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = ["sales_uploads", "invoice_lines", "store_weekly", "store_features",
           "market_orders", "market_items", "market_payments", "cities",
           "weather_requests", "weather_payloads", "epoch_logs", "orders", "customer",
-          "lineitem", "part", "nation"]
+          "lineitem", "part", "nation", "weather_history", "country_cities", "store_cities"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

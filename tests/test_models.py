@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidecast.models.gbm import boosted_column, fit_boosted, importance
-from tidecast.models.seasonal import fit_seasonal, params_record, seasonal_column, PARAMS_SCHEMA
+from tidecast.models.seasonal import PARAMS_SCHEMA, fit_from_record, fit_seasonal, params_record
 from tidecast.plans import upload_models as M
 
 
@@ -67,13 +67,16 @@ def test_seasonal_recovers_trend_break_and_weekly_cycle(spark):
     flat = fit_seasonal(days[:500], y[:500], n_changepoints=0)
     assert np.mean(np.abs(flat.predict(days[500:]) - y[500:])) > 2 * np.mean(
         np.abs(pred - y[500:]))
-    df = spark.createDataFrame([(float(d),) for d in days[500:]], "d DOUBLE").withColumn(
-        "p", F.lit(None).cast(PARAMS_SCHEMA))
-    df = spark.createDataFrame(df.rdd.map(lambda r: (r.d, params_record(fit))),
-                               f"d DOUBLE, p {PARAMS_SCHEMA}")
-    got = [r.v for r in df.orderBy("d").select(
-        seasonal_column(F.col("d"), None, F.col("p")).alias("v")).collect()]
-    assert np.max(np.abs(np.array(got) - pred)) < 1e-6
+    kept = spark.createDataFrame([(params_record(fit),)], f"p {PARAMS_SCHEMA}").toPandas()
+    again = fit_from_record(kept["p"].iloc[0])
+    assert np.array_equal(again.predict(days[500:]), pred)
+    assert np.array_equal(again.half_width(days[500:]), fit.half_width(days[500:]))
+
+
+def test_seasonal_interval_covers_most_holdout_rows(spark, sf_dir):
+    from tidecast.plans.upload_models import seasonal_fit_evaluate
+    scores = seasonal_fit_evaluate(spark, sf_dir).toPandas()
+    assert scores["coverage"].mean() >= 0.85
 
 
 def _planted_uploads(spark):

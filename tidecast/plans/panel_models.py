@@ -6,7 +6,7 @@ Pooled models are fitted once on all series' training rows with targets and
 lags divided by each series' mean absolute sales; each series' forecast then
 recurses on its own predictions with the shared model compiled into a Column.
 Seasonal fits run one series per ``applyInPandas`` group and return
-parameters; forecasts evaluate them as Columns over the future rows.
+parameters; forecasts evaluate them over each series' future rows.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from tidecast.functions.dates import calendar_columns
 from tidecast.models.pooled import fit_pooled, pooled_column, predict_pooled
 from tidecast.models.seasonal import (
     PARAMS_SCHEMA,
-    Z95,
+    fit_from_record,
     fit_seasonal,
     params_record,
-    seasonal_column,
 )
 from tidecast.operators.features import change_columns, lag_features
 from tidecast.operators.metrics import backtest_metrics
@@ -63,13 +62,27 @@ def store_panel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "in_test", F.col("position") > floor_share("n", 0.8))
 
 
+def _scaled_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Panel rows scaled by each series' training weeks."""
+    g = Window.partitionBy(*STORE_KEYS)
+    return _scaled(store_panel_rows(spark, tables_dir).withColumn("scale", _series_scale(
+        F.when(~F.col("in_test"), F.col("sales")), g)), "scale")
+
+
+def pooled_panel_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inputs of the pooled store-department model, ranked by importance."""
+    rows = _scaled_store_rows(spark, tables_dir)
+    model = fit_pooled(rows.filter(~F.col("in_test")), _model_names(STORE_INPUTS), "y_scaled")
+    found = zip(STORE_INPUTS, model.featureImportances.toArray().tolist())
+    ranked = sorted(found, key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(*r, i) for i, r in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
 def boosted_store_panel_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One pooled boosted-tree model over every store department (scaled per
     series), scored on each series' last 20% of weeks."""
-    rows = store_panel_rows(spark, tables_dir)
-    g = Window.partitionBy(*STORE_KEYS)
-    rows = _scaled(rows.withColumn("scale", _series_scale(
-        F.when(~F.col("in_test"), F.col("sales")), g)), "scale")
+    rows = _scaled_store_rows(spark, tables_dir)
     names = _model_names(STORE_INPUTS)
     model = fit_pooled(rows.filter(~F.col("in_test")), names, "y_scaled")
     test = predict_pooled(model, rows.filter("in_test"), names, "p_scaled")
@@ -215,10 +228,27 @@ def seasonal_series_fits(series: DataFrame, regressors=()) -> DataFrame:
                                                           FIT_SCHEMA))
 
 
-def _with_interval(df: DataFrame) -> DataFrame:
-    half = F.lit(Z95) * F.col("params.sigma")
-    return df.withColumns({"lower": F.col("prediction") - half,
-                           "upper": F.col("prediction") + half})
+def _forecast_series_group(regressors):
+    def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+        fit = fit_from_record(pdf["params"].iloc[0])
+        day = pdf["day_number"].to_numpy(dtype=float)
+        x = pdf[regressors].to_numpy(dtype=float) if regressors else None
+        pred, half = fit.predict(day, x), fit.half_width(day, x)
+        return pdf[["key", "step", "date"]].assign(prediction=pred, lower=pred - half,
+                                                   upper=pred + half)
+    return forecast
+
+
+def seasonal_series_forecast(future: DataFrame, fits: DataFrame, regressors=()) -> DataFrame:
+    """Predictions and 95% bounds for the rows ``(key, step, date, regressors...)``."""
+    rows = future.select(F.col("key").cast("string").alias("key"),
+                         F.col("step").cast("int").alias("step"), "date",
+                         F.datediff("date", F.lit(EPOCH)).alias("day_number"),
+                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                           for c in regressors]).join(fits, "key")
+    return rows.groupBy("key").applyInPandas(
+        _forecast_series_group(list(regressors)),
+        "key string, step int, date date, prediction double, lower double, upper double")
 
 
 def seasonal_store_regressor_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,11 +262,9 @@ def seasonal_store_regressor_forecast(spark: SparkSession, tables_dir: str) -> D
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in STORE_REGRESSORS])
     fits = seasonal_series_fits(hist, STORE_REGRESSORS)
     fut = retail.store_future_regressors(spark, tables_dir)
-    fut = fut.join(fits, fut.store.cast("string") == fits.key).drop("key")
-    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in STORE_REGRESSORS])
-    day = F.datediff("date", F.lit(EPOCH))
-    out = _with_interval(fut.withColumn("prediction", seasonal_column(day, x, F.col("params"))))
-    return out.select("store", "step", "date", "prediction", "lower", "upper")
+    out = seasonal_series_forecast(fut.withColumnRenamed("store", "key"), fits, STORE_REGRESSORS)
+    return out.select(F.col("key").cast("bigint").alias("store"), "step", "date", "prediction",
+                      "lower", "upper")
 
 
 def marketplace_seasonal_forecast(spark: SparkSession, tables_dir: str,
@@ -245,11 +273,9 @@ def marketplace_seasonal_forecast(spark: SparkSession, tables_dir: str,
     daily = retail.marketplace_true_daily_revenue(spark, tables_dir)
     fits = seasonal_series_fits(daily.select(F.lit("all").alias("key"), "date",
                                              F.col("revenue").alias("y")))
-    last = daily.agg(F.max("date").alias("last")).withColumn("key", F.lit("all"))
-    steps = last.join(fits, "key").select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"), "last", "params")
-    steps = steps.withColumn("date", F.date_add("last", F.col("step")))
-    day = F.datediff("date", F.lit(EPOCH))
-    out = _with_interval(steps.withColumn("prediction",
-                                          seasonal_column(day, None, F.col("params"))))
-    return out.select(F.col("step").cast("int"), "date", "prediction", "lower", "upper")
+    last = daily.agg(F.max("date").alias("last"))
+    steps = last.select(F.lit("all").alias("key"), "last",
+                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    out = seasonal_series_forecast(
+        steps.withColumn("date", F.date_add("last", F.col("step"))), fits)
+    return out.select("step", "date", "prediction", "lower", "upper")

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from tidecast.models.gbm import boosted_column, fit_boosted, importance, predict_one
 from tidecast.models.seasonal import (
     PARAMS_SCHEMA,
-    Z95,
+    fit_from_record,
     fit_seasonal,
     params_record,
-    seasonal_column,
 )
 from tidecast.operators.metrics import backtest_metrics
 from tidecast.operators.recursion import (
@@ -230,12 +229,11 @@ def _fit_seasonal_group(pdf: pd.DataFrame) -> pd.DataFrame:
     y = pdf["sales"].to_numpy(dtype=float)
     te = pdf["in_test"].to_numpy(dtype=bool)
     fit = fit_seasonal(days[~te], y[~te], x[~te])
-    pred = fit.predict(days[te], x[te])
+    pred, half = fit.predict(days[te], x[te]), fit.half_width(days[te], x[te])
     return pd.DataFrame([{
         "upload_id": pdf["upload_id"].iloc[0], "params": params_record(fit),
         "test_row_no": pdf["row_no"].to_numpy()[te].tolist(), "test_pred": pred.tolist(),
-        "test_lower": (pred - Z95 * fit.sigma).tolist(),
-        "test_upper": (pred + Z95 * fit.sigma).tolist(),
+        "test_lower": (pred - half).tolist(), "test_upper": (pred + half).tolist(),
     }])
 
 
@@ -266,21 +264,39 @@ def seasonal_fit_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal_evaluation(feats, seasonal_fits(feats))
 
 
+SEASONAL_FORECAST_SCHEMA = FORECAST_SCHEMA + ", lower double, upper double"
+
+
+def _seasonal_forecast_group(horizon: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        r = pdf.iloc[0]
+        fit = fit_from_record(r["params"])
+        last = pd.Timestamp(r["last_date"])
+        last_number = (last - pd.Timestamp(EPOCH)).days
+        halves = []
+
+        def predict(x):
+            day = np.array([last_number + len(halves) + 1.0])
+            halves.append(float(fit.half_width(day, x[None, :])[0]))
+            return fit.predict(day, x[None, :])[0]
+
+        rows = recursive_forecast_np(list(r["recent"]), last, horizon, predict)
+        return pd.DataFrame([{"upload_id": r["upload_id"], **row,
+                              "lower": row["prediction"] - half,
+                              "upper": row["prediction"] + half}
+                             for row, half in zip(rows, halves)])
+    return run
+
+
 def seasonal_forecast_frame(features: DataFrame, fits: DataFrame,
                             horizon: int = 14) -> DataFrame:
+    """Recursive forecast with each upload's seasonal fit and its 95% bounds,
+    temperature and promo taken as 0."""
     seeds = latest_observations(features, U.KEYS, U.ORDER).join(
         fits.select("upload_id", "params"), "upload_id")
-
-    def predictor(inputs):
-        day = F.datediff(inputs["date"], F.lit(EPOCH))
-        return seasonal_column(day, _input_array(inputs), F.col("params"))
-
-    fc = recursive_forecast(seeds, U.KEYS, predictor, horizon, extra=_zero_signals(),
-                            keep=["params"])
-    half = F.lit(Z95) * F.col("params.sigma")
-    return fc.select("upload_id", "step", "date", "prediction",
-                     (F.col("prediction") - half).alias("lower"),
-                     (F.col("prediction") + half).alias("upper"))
+    seeds = seeds.repartition(fit_partitions(seeds.sparkSession), "upload_id")
+    return seeds.groupBy("upload_id").applyInPandas(_seasonal_forecast_group(horizon),
+                                                    SEASONAL_FORECAST_SCHEMA)
 
 
 def seasonal_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:

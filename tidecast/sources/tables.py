@@ -51,6 +51,14 @@ SCHEMAS: dict[str, str] = {
     "weather_payloads": (
         "lat DOUBLE, lng DOUBLE, date DATE, fetched_at TIMESTAMP_NTZ, payload STRING"
     ),
+    "weather_history": (
+        "city_id BIGINT, observed_at TIMESTAMP_NTZ, temperature DOUBLE, feels_like DOUBLE, "
+        "wind_chill DOUBLE, dew_point DOUBLE, cloud_cover DOUBLE, pressure DOUBLE, "
+        "ozone DOUBLE, humidity DOUBLE, wind_speed DOUBLE, wind_gusts DOUBLE, "
+        "wind_angle DOUBLE, precipitation DOUBLE"
+    ),
+    "country_cities": "country STRING, city_id BIGINT",
+    "store_cities": "store BIGINT, city_id BIGINT",
     "epoch_logs": (
         "run_id STRING, epoch INT, train_loss DOUBLE, val_error DOUBLE, "
         "logged_at TIMESTAMP_NTZ"
