@@ -349,6 +349,16 @@ def stacked_ensemble_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame
     return stacked_evaluation(stacked_blend(feats, boosted_fits(feats), seasonal_fits(feats)))
 
 
+def blended_forecast(boosted: DataFrame, seasonal: DataFrame, weights: DataFrame) -> DataFrame:
+    """Both families' forecasts side by side and their blend with each upload's weights."""
+    out = boosted.withColumnRenamed("prediction", "boosted").join(
+        seasonal.select("upload_id", "step", F.col("prediction").alias("seasonal")),
+        ["upload_id", "step"]).join(weights, "upload_id")
+    blend = (F.col("intercept") + F.col("w_boosted") * F.col("boosted")
+             + F.col("w_seasonal") * F.col("seasonal"))
+    return out.select("upload_id", "step", "date", "boosted", "seasonal", blend.alias("blend"))
+
+
 def stacked_ensemble_forecast(spark: SparkSession, tables_dir: str,
                               horizon: int = 14) -> DataFrame:
     """Both families' forecasts aligned by step and blended with the upload's
@@ -358,14 +368,8 @@ def stacked_ensemble_forecast(spark: SparkSession, tables_dir: str,
     seasonal = seasonal_fits(feats)
     weights = blend_weights(stacked_blend(feats, boosted, seasonal), U.KEYS, "boosted",
                             "seasonal")
-    bf = boosted_forecast_frame(feats, boosted, horizon).withColumnRenamed("prediction",
-                                                                          "boosted")
-    sf = seasonal_forecast_frame(feats, seasonal, horizon).select(
-        "upload_id", "step", F.col("prediction").alias("seasonal"))
-    out = bf.join(sf, ["upload_id", "step"]).join(weights, "upload_id")
-    blend = (F.col("intercept") + F.col("w_boosted") * F.col("boosted")
-             + F.col("w_seasonal") * F.col("seasonal"))
-    return out.select("upload_id", "step", "date", "boosted", "seasonal", blend.alias("blend"))
+    return blended_forecast(boosted_forecast_frame(feats, boosted, horizon),
+                            seasonal_forecast_frame(feats, seasonal, horizon), weights)
 
 
 def run_stacked_ensemble_forecast(spark: SparkSession, tables_dir: str, out_path: str) -> None:
