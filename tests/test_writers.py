@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,30 @@ def test_resume_list_starts_at_next_date(spark, small_dir):
         F.min("date").alias("first"), F.count(F.lit(1)).alias("n")).collect()
     for r in todo:
         assert r.first == plan[r.request_id].next_date and r.n == plan[r.request_id].days_left
+
+
+def test_a_large_key_is_written_by_several_tasks_in_order(spark, scratch):
+    from tidecast.sources.sinks import write_by_key
+    rows = spark.range(20000).selectExpr("if(id % 10 = 0, 'b', 'a') as shop", "id as day")
+    # so few rows would be merged into one task again
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        write_by_key(rows, scratch + "/shops", ["shop"], ["day"])
+    finally:
+        spark.conf.set(merging, before)
+    files = sorted((pathlib.Path(scratch) / "shops" / "shop=a").glob("*.csv"))
+    days = [int(line) for f in files for line in f.read_text().splitlines()[1:]]
+    assert len(files) > 1 and days == [i for i in range(20000) if i % 10]
+
+
+def test_encodings_are_told_apart_line_by_line(spark, scratch):
+    from tidecast.sources.encoding import read_csv_any_encoding
+    folder = pathlib.Path(scratch) / "raw files+more"
+    folder.mkdir()
+    (folder / "new one.csv").write_text("name\nplain\nCafé\n", encoding="utf-8")
+    (folder / "old+one.csv").write_text("name\nplain\nÎle\n", encoding="latin-1")
+    found = read_csv_any_encoding(spark, str(folder), "name string").collect()
+    assert sorted((r.encoding, r.name) for r in found) == [
+        ("ISO-8859-1", "plain"), ("ISO-8859-1", "Île"), ("UTF-8", "Café"), ("UTF-8", "plain")]

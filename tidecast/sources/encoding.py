@@ -2,8 +2,8 @@
 
 Spark's text readers replace undecodable bytes instead of failing, so a
 Latin-1 file read as UTF-8 silently loses its accented letters. Files are
-therefore checked first: each file's bytes are tested with ``is_valid_utf8``
-(one row per file, in parallel), then the valid files are read as UTF-8 and
+therefore checked first, line by line with ``is_valid_utf8``, so that a file of
+any size is read in splits; then the valid files are read as UTF-8 and
 the others as ISO-8859-1, and the two reads are unioned by column name.
 """
 
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 def file_encodings(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """``(path, encoding)`` for every file matching ``glob`` under ``folder``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(folder))
-    return files.select("path", F.when(F.is_valid_utf8("content"), F.lit("UTF-8"))
-                        .otherwise(F.lit("ISO-8859-1")).alias("encoding"))
+    lines = (spark.read.option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").text(folder))
+    # the reported path is a URI, in which a blank is written %20
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.groupBy(path.alias("path")).agg(
+        F.when(F.min(F.is_valid_utf8("value")), F.lit("UTF-8"))
+        .otherwise(F.lit("ISO-8859-1")).alias("encoding"))
 
 
 def read_csv_any_encoding(spark: SparkSession, folder: str, schema: str,
