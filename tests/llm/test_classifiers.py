@@ -31,6 +31,16 @@ def test_languages(spark, odd_docs, no_docs):
     assert with_language(odd_docs, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_rare_languages_reject_strange_texts(spark):
+    """A language with one text among very many has a limit of its own."""
+    many = spark.range(60_000).selectExpr("'xa' as lang", "concat('the ing and er on ', id) as text")
+    rare = spark.createDataFrame([("xb", "ción os la ar que")], "lang string, text string")
+    model = fit_languages(many.union(rare))
+    asked = spark.createDataFrame([("ción la que",), ("漢字仮名" * 20,)], "text string")
+    found = [(r["lang_pred"], r["accepted"]) for r in with_language(asked, model).collect()]
+    assert found == [("xb", True), ("xb", False)]
+
+
 def test_quality_on_held_out_labels(spark, sf_dir):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = document_quality(spark, sf_dir).join(labels.withColumnRenamed("quality", "label"), "doc_id")

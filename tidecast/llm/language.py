@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from tidecast.llm.common import fold_of, read_table, stored
 
 ORDER = 4
-#: Bounds of the model: n-grams kept per language, most frequent first, and the
-#: known texts that calibrate the rejection, about.
-GRAMS_PER_LANGUAGE, CALIBRATION_TEXTS = 200_000, 4_000
+#: Bound of the model: n-grams kept per language, most frequent first.
+GRAMS_PER_LANGUAGE = 200_000
 #: Rejection: so far above the highest known cross-entropy, and more for few letters.
 SLACK, SHORT_SLACK = 1.5, 6.0
 #: Letters that count in the confidence, and distinct words a task remembers.
@@ -215,15 +214,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     if grams.empty:
         return None
     identifier = Identifier(LanguageModels(grams))
-    # picked by a hash of the text, so that nothing is sorted or scored in vain
-    share = min(1.0, CALIBRATION_TEXTS / rows.count())
-    known = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-                   .dropDuplicates(), "known")
-    calibrate = with_language(known, identifier, "text").select("lang", "lang_pred", "cross_entropy")
-    highest = (calibrate.where("lang = lang_pred").groupBy("lang")
-               .agg(F.percentile("cross_entropy", 0.99).alias("high")).toPandas())
-    for name, high in zip(highest["lang"], highest["high"]):
-        identifier.models.ceiling[identifier.models.languages.index(name)] = high
+    known = with_language(rows, identifier).where("lang = lang_pred")
+    # the row without a language is over all of them, and serves those never named
+    highest = {r["lang"]: r["high"] for r in known.rollup("lang").agg(
+        F.percentile_approx("cross_entropy", 0.99).alias("high")).collect()}
+    identifier.models.ceiling[:] = [highest.get(name, highest.get(None) or 0.0)
+                                    for name in identifier.models.languages]
     return Identifier(identifier.models)
 
 
