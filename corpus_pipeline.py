@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.common import read_table, stored, tokenizer_path
-from tidecast.llm.language import fit_languages, with_language
+from tidecast.llm.language import learned_languages
 from tidecast.llm.near_duplicates import near_duplicates
 from tidecast.llm.packing import pack_documents
 from tidecast.llm.quality import document_quality
@@ -30,8 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach."""
-    found = with_language(docs.withColumn("_whole", F.struct(*docs.columns)), fit_languages(docs))
-    return found.where("accepted").select("_whole.*")
+    return learned_languages(docs, F.lit(True), docs.columns).where("_found.accepted").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def test_rare_languages_reject_strange_texts(spark):
     assert found == [("xb", True), ("xb", False)]
 
 
+def test_large_alphabets_keep_every_word(spark):
+    """All words of three letters, each once: none may be dearer than another."""
+    letters = [chr(0xAC00 + i) for i in range(60)]
+    rows = [("xk", " ".join(a + b + c for b in letters for c in letters)) for a in letters]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    asked = spark.createDataFrame([(x * 3,) for x in (letters[0], letters[30], letters[-1])], "text string")
+    costs = [r["cross_entropy"] for r in with_language(asked, model).collect()]
+    assert max(costs) - min(costs) < 1e-6
+
+
 def test_quality_on_held_out_labels(spark, sf_dir):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     scored = document_quality(spark, sf_dir).join(labels.withColumnRenamed("quality", "label"), "doc_id")

@@ -1,10 +1,11 @@
 """Language identification with one character language model per language.
 
 Each language gets an interpolated Kneser-Ney model over the letters of its
-words, counted over all training texts. The models share sorted arrays of n-gram
-hashes, looked up by binary search. A text belongs to the language with the
-lowest cross-entropy per letter, and is rejected where even that is far above
-what known texts of the language have.
+words, counted over all training texts. The models are one table of n-gram hashes
+that no process holds as a whole: texts are dealt into chunks, and each chunk is
+joined to the part of the table that its own words need. A text belongs to the
+language with the lowest cross-entropy per letter, and is rejected where even that
+is far above what known texts of the language have.
 """
 
 from __future__ import annotations
@@ -12,18 +13,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tidecast.llm.common import fold_of, read_table, stored
+from tidecast.llm.common import fold_of, read_table, shuffle_partitions, stored
 
 ORDER = 4
-#: Bound of the model: n-grams kept per language, most frequent first.
-GRAMS_PER_LANGUAGE = 200_000
+#: Bytes of text that are scored together, about.
+CHUNK_BYTES = 16 << 20
 #: Rejection: so far above the highest known cross-entropy, and more for few letters.
 SLACK, SHORT_SLACK = 1.5, 6.0
 #: Letters that count in the confidence, and distinct words a task remembers.
@@ -49,76 +52,59 @@ def gram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
         if order else np.zeros((*codes.shape[:-1], n), np.uint64)
 
 
-class LanguageModels:
-    """Kneser-Ney models of several languages over shared hash arrays."""
-
-    def __init__(self, grams: pd.DataFrame):
-        """``grams``: rows (lang, gram, n) with the counts of the longest n-grams."""
-        self.languages = sorted(grams["lang"].unique())
-        self.ceiling = np.full(len(self.languages), np.inf)
-        column = {lang: i for i, lang in enumerate(self.languages)}
-        table = pd.DataFrame({"lang": grams["lang"].map(column), "gram": grams["gram"],
-                              "n": grams["n"].astype(float)})
-        self.letters = max(2, len({c for g in table["gram"] for c in g}))
-        self.levels = []
-        for order in range(ORDER, 0, -1):
-            if order < ORDER:  # lower orders count the distinct letters before
-                table = table.assign(gram=table["gram"].str[1:])
-                table = table.groupby(["lang", "gram"], as_index=False)["n"].size().rename(
-                    columns={"size": "n"}).astype({"n": float})
-            once = table["n"].eq(1).groupby(table["lang"]).sum()
-            twice = table["n"].eq(2).groupby(table["lang"]).sum()
-            discount = ((once + 0.5) / (once + 2 * twice + 1)).clip(0.1, 0.9)
-            cut = table["lang"].map(discount)
-            context = table["gram"].str[:-1]
-            by = table.assign(context=context).groupby(["lang", "context"])["n"]
-            total = by.transform("sum")
-            rest = by.agg(["sum", "size"]).reset_index()
-            rest["left"] = rest["lang"].map(discount) * rest["size"] / rest["sum"]
-            self.levels.append((
-                order,
-                self._array(table["gram"], order, table["lang"], (table["n"] - cut) / total, 0.0),
-                self._array(rest["context"], order - 1, rest["lang"], rest["left"], 1.0),
-            ))
-        self.levels.reverse()
-
-    def _array(self, grams: pd.Series, order: int, lang: pd.Series, values: pd.Series,
-               missing: float) -> tuple[np.ndarray, np.ndarray]:
-        if order:
-            codes = np.array([[ord(c) for c in g] for g in grams], np.uint64)
-            hashes = gram_hashes(codes, order)[:, 0]
-        else:
-            hashes = np.zeros(len(grams), np.uint64)
-        keys, rows = np.unique(hashes, return_inverse=True)
-        table = np.full((len(keys) + 1, len(self.languages)), missing, np.float32)
-        table[rows, lang.to_numpy()] = values.to_numpy()
-        return keys, table
-
-    @staticmethod
-    def _find(array: tuple[np.ndarray, np.ndarray], hashes: np.ndarray) -> np.ndarray:
-        keys, table = array
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        return table[np.where(keys[at] == hashes, at, len(keys))]
+def word_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the model's entries for every letter of the words, and the words'
+    letters. Each letter has, from the shortest order, the key of the n-gram that it
+    ends and that of the letters before it, which is inverted."""
+    marked = [padded(w) for w in words]
+    lengths = np.array([max(0, len(m) - ORDER + 1) for m in marked], np.int64)
+    keys = np.empty((lengths.sum(), 2 * ORDER), np.uint64)
+    if len(keys):
+        codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        sizes = np.array([len(m) for m in marked])
+        some = np.flatnonzero(lengths)
+        ends = (np.repeat((np.cumsum(sizes) - sizes)[some] + ORDER - 1, lengths[some]) + np.arange(len(keys))
+                - np.repeat(np.cumsum(lengths[some]) - lengths[some], lengths[some]))
+        for order in range(1, ORDER + 1):
+            keys[:, 2 * order - 2] = gram_hashes(codes, order)[ends - order + 1]
+            keys[:, 2 * order - 1] = ~gram_hashes(codes, order - 1)[ends - order + 1]
+    return keys.view(np.int64), lengths
+
+
+@F.pandas_udf(LongType())
+def _entry_key(grams: pd.Series, before: pd.Series) -> pd.Series:
+    """The key of an n-gram of any order, as ``word_keys`` has it."""
+    text = "".join(g.rjust(ORDER, "\0") for g in grams)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64).reshape(-1, ORDER)
+    hashes = gram_hashes(codes, ORDER)[:, 0]
+    return pd.Series(np.where(before, ~hashes, hashes).view(np.int64))
+
+
+class ModelPart:
+    """The entries of all languages' models that some words need."""
+
+    def __init__(self, languages: list[str], letters: int, key: np.ndarray, lang: np.ndarray, value: np.ndarray):
+        self.languages, self.letters = languages, letters
+        self.keys, rows = np.unique(key, return_inverse=True)
+        self.table = np.full((len(self.keys) + 1, len(languages)), np.nan)
+        self.table[rows, lang] = value
+
+    def _find(self, keys: np.ndarray, missing: float) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        at[at == len(self.keys)] = 0
+        found = self.table[np.where(self.keys[at] == keys, at, len(self.keys))] if len(self.keys) \
+            else self.table[np.zeros(len(keys), int)]
+        return np.where(np.isnan(found), missing, found)
 
     def word_costs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Negative log-likelihood of each word per language, and its letters."""
-        marked = [padded(w) for w in words]
-        lengths = np.array([max(0, len(m) - ORDER + 1) for m in marked])
+        keys, lengths = word_keys(words)
         costs = np.zeros((len(words), len(self.languages)))
-        text = "".join(marked)
-        if text:
-            codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-            sizes = np.array([len(m) for m in marked])
-            starts = np.cumsum(sizes) - sizes
+        if len(keys):
+            chance = np.full((len(keys), len(self.languages)), 1 / self.letters)
+            for at in range(0, 2 * ORDER, 2):
+                chance = self._find(keys[:, at], 0.0) + self._find(keys[:, at + 1], 1.0) * chance
             some = np.flatnonzero(lengths)
-            ends = (np.repeat(starts[some] + ORDER - 1, lengths[some])
-                    + np.arange(lengths.sum())
-                    - np.repeat(np.cumsum(lengths[some]) - lengths[some], lengths[some]))
-            chance = np.full((len(ends), len(self.languages)), 1 / self.letters)
-            for order, grams, contexts in self.levels:
-                seen = gram_hashes(codes, order)[ends - order + 1]
-                before = gram_hashes(codes, order - 1)[ends - order + 1]
-                chance = self._find(grams, seen) + self._find(contexts, before) * chance
             costs[some] = np.add.reduceat(-np.log(chance), np.cumsum(lengths[some]) - lengths[some])
         return costs, lengths
 
@@ -126,7 +112,7 @@ class LanguageModels:
 class Identifier:
     """Scores texts, remembering the costs of the words it has met."""
 
-    def __init__(self, models: LanguageModels):
+    def __init__(self, models: ModelPart):
         self.models = models
         self.forget()
 
@@ -164,13 +150,12 @@ class Identifier:
         lowest = entropy.min(1)
         weight = np.minimum(letters, LETTERS_WEIGHED)[:, None]
         score = 1 / np.exp((lowest[:, None] - entropy) * weight).sum(1)
-        limit = self.models.ceiling[best] * SLACK + SHORT_SLACK / np.sqrt(np.maximum(letters, 1))
         names = np.array(self.models.languages, object)[best]
         return pd.DataFrame({
             "lang_pred": np.where(letters > 0, names, UNKNOWN),
             "score": np.where(letters > 0, score, 0.0),
-            "accepted": (letters > 0) & (lowest <= limit),
             "cross_entropy": np.where(letters > 0, lowest, np.nan),
+            "letters": letters,
         })
 
 
@@ -198,32 +183,124 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> Identifier | None:
-    """Fit the models on every row with a text and a language; None without any.
-
-    N-grams are counted over all rows. Only the model comes to the driver: at
-    most ``GRAMS_PER_LANGUAGE`` n-grams a language.
-    """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    totals = rows.mapInArrow(_count_grams, "lang string, gram string, n long").groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n"))
-    ranked = totals.groupBy("lang").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("n", "gram")), False), 1,
-                GRAMS_PER_LANGUAGE).alias("top"))
-    grams = ranked.select("lang", F.inline("top")).toPandas()
-    if grams.empty:
+@dataclass
+class LanguageModels:
+    """All languages' models: ``entries`` has rows (key, at, value), ``at`` being the
+    language's place in ``languages``; ``ceiling`` the highest usual cross-entropy."""
+
+    languages: list[str]
+    letters: int
+    entries: DataFrame
+    ceiling: dict[str, float] = field(default_factory=dict)
+
+
+def count_languages(rows: DataFrame) -> LanguageModels | None:
+    """The models of all rows (lang, text), without ceilings; None without any word."""
+    level = stored(rows.dropna().mapInArrow(_count_grams, "lang string, gram string, n long")
+                   .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    levels = level
+    for _ in range(ORDER - 1):  # lower orders count the distinct letters before
+        level = level.groupBy("lang", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        levels = levels.union(level)
+    levels = stored(levels.withColumn("size", F.length("gram")), "levels")
+    few = levels.groupBy("lang", "size").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
+    few = few.collect()  # one row for each language and order
+    if not few:
         return None
-    identifier = Identifier(LanguageModels(grams))
-    known = with_language(rows, identifier).where("lang = lang_pred")
-    # the row without a language is over all of them, and serves those never named
-    highest = {r["lang"]: r["high"] for r in known.rollup("lang").agg(
-        F.percentile_approx("cross_entropy", 0.99).alias("high")).collect()}
-    identifier.models.ceiling[:] = [highest.get(name, highest.get(None) or 0.0)
-                                    for name in identifier.models.languages]
-    return Identifier(identifier.models)
+    languages = sorted({r["lang"] for r in few})
+    cuts = rows.sparkSession.createDataFrame(
+        [(r["lang"], r["size"], languages.index(r["lang"]),
+          min(0.9, max(0.1, (r["once"] + 0.5) / (r["once"] + 2 * r["twice"] + 1)))) for r in few],
+        "lang string, size int, at int, cut double")
+    # the letters that can follow a context are at most an alphabet
+    follow = levels.join(F.broadcast(cuts), ["lang", "size"]).groupBy(
+        "at", "cut", F.expr("left(gram, size - 1)").alias("context"), "size").agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("gram", "n")).alias("next"))
+    entries = follow.select("at", F.expr("""inline(concat(
+        array(struct(context as gram, true as before, cut * size(next) / total as value)),
+        transform(next, x -> struct(x.gram as gram, false as before, (x.n - cut) / total as value))))"""))
+    letters = levels.where("size = 1").select("gram").distinct().count() + 1  # and the mark before words
+    return LanguageModels(languages, letters, stored(
+        entries.select(_entry_key("gram", "before").alias("key"), "at", "value"), "entries"))
+
+
+def _needed_keys(at: int, text: int):
+    """Keys of the entries that each chunk's words need; some may come again."""
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: dict[int, set] = {}
+
+        def keys() -> Iterator[pa.RecordBatch]:
+            for chunk, found in words.items():
+                found = list(found)
+                several = [np.unique(word_keys(found[i:i + 50_000])[0]) for i in range(0, len(found), 50_000)]
+                key = np.unique(np.concatenate([np.empty(0, np.int64), *several]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), chunk)), pa.array(key)],
+                                                 ["_chunk", "key"])
+            words.clear()
+
+        for batch in batches:
+            for chunk, value in zip(batch.column(at).to_pylist(), batch.column(text)):
+                words.setdefault(chunk, set()).update(WORD.findall((value.as_py() or "").lower()))
+            if sum(map(len, words.values())) > WORDS:
+                yield from keys()
+        yield from keys()
+    return needed
+
+
+def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
+    """Add ``_found``: the nearest language, its score and cross-entropy, and the letters."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    # by whole rows, so that copies of a text are dealt out too
+    hashed = [c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
+    chunks = size // CHUNK_BYTES + 1
+    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(*hashed), F.lit(chunks))).repartition(
+        max(chunks, shuffle_partitions(docs.sparkSession)), "_chunk")
+    needed = dealt.mapInArrow(_needed_keys(dealt.columns.index("_chunk"), dealt.columns.index(text)),
+                              "_chunk long, key long").join(models.entries, "key")
+    languages, letters = models.languages, models.letters
+    kinds = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()),
+                       ("cross_entropy", pa.float64()), ("letters", pa.float64())])
+
+    def scored(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        identifier = Identifier(ModelPart(languages, letters, *(
+            entries[c].to_numpy() for c in ("key", "at", "value"))))
+        found = []
+        for at in range(0, len(texts), 256):
+            part = identifier.identify([t or "" for t in texts[text][at:at + 256].to_pylist()])
+            found.append(pa.StructArray.from_arrays(
+                [pa.array(part[f.name], f.type, from_pandas=False) for f in kinds], fields=list(kinds)))
+        return texts.drop_columns("_chunk").append_column("_found", pa.chunked_array(found, kinds))
+
+    schema = docs.withColumn("_found", F.expr(
+        "cast(null as struct<lang_pred string, score double, cross_entropy double, letters double>)")).schema
+    return dealt.groupBy("_chunk").cogroup(needed.groupBy("_chunk")).applyInArrow(scored, schema)
+
+
+def _ceilings(known: DataFrame, lang: str, languages: list[str]) -> dict[str, float]:
+    """The 99th percentile of each language's correctly named texts; a language
+    without any gets that of all languages."""
+    highest = {r["lang"]: r["high"] for r in known.where(F.col(lang) == F.col("_found.lang_pred")).rollup(
+        F.col(lang).alias("lang")).agg(F.percentile_approx("_found.cross_entropy", 0.99).alias("high")).collect()}
+    return {name: highest.get(name, highest.get(None) or 0.0) for name in languages}
+
+
+def _accepted(ceiling: dict[str, float]) -> Column:
+    limits = F.create_map(*(F.lit(x) for pair in ceiling.items() for x in pair))
+    letters = F.col("_found.letters")
+    limit = limits[F.col("_found.lang_pred")] * SLACK + SHORT_SLACK / F.sqrt(F.greatest(letters, F.lit(1.0)))
+    return F.coalesce((letters > 0) & (F.col("_found.cross_entropy") <= limit), F.lit(False))
+
+
+def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels | None:
+    """Fit the models on every row with a text and a language; None without any."""
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    models = count_languages(rows)
+    if models:
+        models.ceiling = _ceilings(_scored(rows, models, "text"), "lang", models.languages)
+    return models
 
 
-def with_language(docs: DataFrame, identifier: Identifier | None, text: str = "text") -> DataFrame:
+def with_language(docs: DataFrame, models: LanguageModels | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1), ``accepted`` and ``cross_entropy``.
 
     Texts that are null or hold no letter get ``und``, score 0 and are not
@@ -232,25 +309,35 @@ def with_language(docs: DataFrame, identifier: Identifier | None, text: str = "t
     """
     names = ["lang_pred", "score", "accepted", "cross_entropy"]
     kept = [c for c in docs.columns if c not in names or c == text]
-    if identifier is None:
+    if models is None:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(False).alias("accepted"), F.lit(None).cast("double").alias("cross_entropy"))
+    return _scored(docs, models, text).select(
+        *kept, "_found.lang_pred", "_found.score", _accepted(models.ceiling).alias("accepted"),
+        "_found.cross_entropy")
 
-    @F.pandas_udf("lang_pred string, score double, accepted boolean, cross_entropy double")
-    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            parts = [identifier.identify(list(texts[at:at + 256])) for at in range(0, len(texts), 256)]
-            yield pd.concat(parts, ignore_index=True) if parts else identifier.identify([])
 
-    found = docs.withColumn("_found", identified(F.coalesce(F.col(text), F.lit(""))))
-    return found.select(*kept, *(F.col("_found")[n].alias(n) for n in names))
+def learned_languages(docs: DataFrame, known: Column, kept: list[str]) -> DataFrame:
+    """Learn from the rows of ``docs`` (text, lang) that are ``known``, and name the
+    language of all. Each text is scored once, for the ceilings and the result.
+
+    Gives the columns ``kept`` and ``_found`` with ``lang_pred``, ``score`` and ``accepted``.
+    """
+    models = count_languages(docs.where(known).select("lang", "text"))
+    if models is None:
+        return docs.select(*kept, F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                                           F.lit(False).alias("accepted")).alias("_found"))
+    found = stored(_scored(docs, models, "text").select(
+        *dict.fromkeys([*kept, "lang"]), "_found", known.alias("_known")), "languages")
+    ceiling = _ceilings(found.where("_known"), "lang", models.languages)
+    return found.select(*kept, F.struct("_found.lang_pred", "_found.score",
+                                        _accepted(ceiling).alias("accepted")).alias("_found"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str, folds: int = 4,
                        held: int = 2) -> DataFrame:
     """Language of every document, learned from the folds that are not held out."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(fold_of("doc_id", folds) == held, F.lit(False))
-    identifier = fit_languages(docs.where(~held_out))
-    found = with_language(docs.select("doc_id", "text"), identifier)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", "lang", F.coalesce(fold_of("doc_id", folds) == held, F.lit(False)).alias("held_out"))
+    found = learned_languages(docs, ~F.col("held_out"), ["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", "_found.lang_pred", "_found.score", "_found.accepted")
