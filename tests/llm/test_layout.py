@@ -38,7 +38,14 @@ def test_fingerprints_follow_their_parts(spark):
             (inserted(F.col("of_a"), F.col("of_c")) == F.col("of_ac")).alias("grown"),
             (deleted(F.col("of_ac"), F.col("of_c")) == F.col("of_a")).alias("shrunk")).collect():
         assert r["same"] and r["grown"] and r["shrunk"] and r["one"] == 1 and r["less"] < 0.6
-        assert r["length"] == 15 * 33
+        assert r["length"] == 15 * 89
+
+
+def test_long_texts_without_common_parts_are_not_alike(spark):
+    texts = spark.createDataFrame([(n,) for n in (5_000, 20_000, 100_000)], "n int").selectExpr(
+        *(f"array_join(transform(sequence(1, n), i -> concat('{x} ', n, ' ', i, '.')), ' ') as {x}" for x in "ab"))
+    lanes = with_lanes(with_lanes(texts, "a", "of_a"), "b", "of_b")
+    assert max(r["near"] for r in lanes.select(likeness("of_a", "of_b").alias("near")).collect()) < 0.2
 
 
 def test_every_document_meets_the_next(spark, no_docs):

@@ -21,11 +21,12 @@ from tidecast.llm.common import read_table, shuffle_partitions
 #: Lanes modulo 2**60: the number of parts, and sums of hashes.
 WIDE_LANES, WIDE_MASK = 8, (1 << 60) - 1
 #: Narrow lanes modulo 2**16, three to a number with 4 free bits above each. There
-#: are as many per level; a part is in level 0 with chance 7/8, and so on.
-LEVELS, NARROW_LANES, STEP = 3, 24, 20
+#: are as many per level. Each level has an eighth of the parts of the one before, so
+#: that the last can tell apart two texts of 2**30 parts, the most that a row can hold.
+LEVELS, NARROW_LANES, STEP = 10, 24, 20
 WORDS = NARROW_LANES // 3
 NARROW_MASK = sum(0xFFFF << STEP * i for i in range(3))
-LEVEL_SHARE = [7 / 8, 7 / 64, 1 / 64]
+LEVEL_SHARE = [7 / 8 ** (level + 1) for level in range(LEVELS - 1)] + [1 / 8 ** (LEVELS - 1)]
 #: Ends of parts: line breaks, and blanks after a sentence.
 PART_END = r"[\n\r]+|(?<=[.!?]) +"
 
@@ -38,9 +39,10 @@ def text_parts(text: Column) -> Column:
 def _narrow(part: Column) -> Column:
     """The one narrow lane that a part changes: its number's place, and the summand."""
     h = F.xxhash64(F.lit(-1), part)
-    level = (F.when(h.bitwiseAND(7) != 0, 0)
-             .when(h.bitwiseAND(56) != 0, 1).otherwise(2))
-    lane = F.pmod(F.shiftright(h, 6), F.lit(NARROW_LANES)).cast("int")
+    level = F.lit(LEVELS - 1)
+    for i in reversed(range(LEVELS - 1)):
+        level = F.when(h.bitwiseAND(F.lit(7 << 3 * i)) != 0, i).otherwise(level)
+    lane = F.pmod(F.shiftright(h, 3 * (LEVELS - 1)), F.lit(NARROW_LANES)).cast("int")
     value = F.shiftrightunsigned(h, 48).bitwiseOR(F.lit(1))
     third = lane % 3
     summand = (F.when(third == 0, value).when(third == 1, F.shiftleft(value, STEP))
@@ -62,10 +64,16 @@ def with_lanes(docs: DataFrame, text: str, lanes: str) -> DataFrame:
     wide = [_total(F.col("_parts"),
                    lambda p, i=i: F.xxhash64(F.lit(i), p).bitwiseAND(F.lit(WIDE_MASK)), WIDE_MASK)
             for i in range(WIDE_LANES)]
-    narrow = [_total(F.col("_narrow"), lambda p, i=i: F.when(p["word"] == i, p["add"]).otherwise(0),
+    for level in range(LEVELS):  # parted first, so that each level's sums pass only its own parts
+        end = (level + 1) * WORDS
+        staged = staged.withColumns({
+            f"_level{level}": F.filter("_narrow", lambda p: p["word"] < end),
+            "_narrow": F.filter("_narrow", lambda p: p["word"] >= end)})
+    narrow = [_total(F.col(f"_level{i // WORDS}"), lambda p, i=i: F.when(p["word"] == i, p["add"]).otherwise(0),
                      NARROW_MASK) for i in range(LEVELS * WORDS)]
     count = F.size("_parts").cast("long")
-    return staged.withColumn(lanes, F.array(count, *wide, *narrow)).drop("_parts", "_narrow")
+    return staged.withColumn(lanes, F.array(count, *wide, *narrow)).drop(
+        "_parts", "_narrow", *(f"_level{level}" for level in range(LEVELS)))
 
 
 def _masked(total: Column, place: Column) -> Column:
@@ -103,20 +111,19 @@ def likeness(a: str, b: str) -> Column:
     x, y = F.col(a), F.col(b)
 
     def differing(level: int) -> Column:
-        lanes = F.lit(0)
-        for word in range(WORDS):
-            place = 1 + WIDE_LANES + level * WORDS + word
-            both = x[place].bitwiseXOR(y[place])
-            for i in range(3):
-                lanes += (both.bitwiseAND(F.lit(0xFFFF << STEP * i)) != 0).cast("int")
-        return lanes
+        first = 2 + WIDE_LANES + level * WORDS
+        return F.aggregate(
+            F.zip_with(F.slice(x, first, WORDS), F.slice(y, first, WORDS), lambda a, b: a.bitwiseXOR(b)),
+            F.lit(0), lambda lanes, both: lanes + sum(
+                (both.bitwiseAND(F.lit(0xFFFF << STEP * i)) != 0).cast("int") for i in range(3)))
 
     def parts(level: int) -> Column:
         lanes = F.least(differing(level), F.lit(NARROW_LANES - 0.5))
         return -NARROW_LANES * F.log(1 - lanes / NARROW_LANES) / LEVEL_SHARE[level]
 
-    estimate = (F.when(differing(0) <= NARROW_LANES - 3, parts(0))
-                .when(differing(1) <= NARROW_LANES - 3, parts(1)).otherwise(parts(2)))
+    estimate = parts(LEVELS - 1)
+    for level in reversed(range(LEVELS - 1)):
+        estimate = F.when(differing(level) <= NARROW_LANES - 3, parts(level)).otherwise(estimate)
     total = x[0] + y[0]
     # the sizes alone already say how many parts differ at least
     apart = F.greatest(F.abs(x[0] - y[0]).cast("double"), F.least(estimate, total.cast("double")))
