@@ -10,11 +10,12 @@ one buffer by an offset table.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -38,6 +39,11 @@ NOT_LATIN = re.compile("[^\x00-ɏ\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
 ANY_SCRIPT = pre_tokenizers.ByteLevel(add_prefix_space=False)
 #: Distinct pre-tokens a task remembers, and the longest that it remembers.
 REMEMBERED, REMEMBERED_CHARS = 600_000, 40
+#: Bytes that remembered ids may take, and the pair table, and what an entry of
+#: each takes besides its text. A full memory starts anew.
+MEMORY, WORD_BYTES, PAIR_BYTES = 96 << 20, 200, 100
+#: Tokens decoded at once.
+DECODED_AT_ONCE = 1 << 16
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -64,9 +70,28 @@ def packed_ids(ids: list[int]) -> bytes:
     return numbers.tobytes()
 
 
-class PieceBytes:
+class JoinedPieces:
     """The bytes of every piece in one buffer with an offset table."""
 
+    def __init__(self, pieces: list[bytes]):
+        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
+        self.buffer = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+
+    def _part(self, ids: np.ndarray) -> bytes:
+        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
+        ends = np.cumsum(sizes)
+        source = np.arange(int(ends[-1])) + np.repeat(starts - (ends - sizes), sizes)
+        return self.buffer[source].tobytes()
+
+    def join(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for."""
+        return b"".join([self._part(ids[at:at + DECODED_AT_ONCE])
+                         for at in range(0, len(ids), DECODED_AT_ONCE)])
+
+
+class PieceBytes(JoinedPieces):
+    """The pieces of a byte-level BPE vocabulary."""
+
     def __init__(self, spec: dict):
         letters = byte_letters()
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -77,17 +102,16 @@ class PieceBytes:
         whole = list(self.pieces)
         for content, i in self.special.items():
             whole[i] = content.encode()
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in whole])])
-        self.buffer = np.frombuffer(b"".join(whole), dtype=np.uint8)
+        super().__init__(whole)
+
+    @classmethod
+    def of(cls, text: str) -> PieceBytes:
+        """From the text of a vocabulary file."""
+        return cls(json.loads(text))
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, dtype="<u4")
-        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        source = np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
-        return self.buffer[source].tobytes().decode("utf-8", errors="replace")
+        return self.join(np.frombuffer(packed, dtype="<u4")).decode("utf-8", errors="replace")
 
 
 class BytePairEncoder:
@@ -122,6 +146,7 @@ class BytePairEncoder:
         #: The pair table, filled as pairs turn up: left << 32 | right.
         self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.splits = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
@@ -177,11 +202,14 @@ class BytePairEncoder:
 
     def _packed(self, word: str) -> bytes:
         ids = packed_ids(self.encode_piece(word))
+        if len(self.fits) * PAIR_BYTES > MEMORY:
+            self.fits.clear()
         if len(word) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED:
+            if self.known_bytes > MEMORY:
                 self.known.clear()
-                self.fits.clear()
+                self.known_bytes = 0
             self.known[word] = ids
+            self.known_bytes += WORD_BYTES + len(word) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -206,7 +234,7 @@ def encoder(file: TokenizerFile) -> BytePairEncoder:
 @lru_cache(maxsize=2)
 def piece_bytes(file: TokenizerFile) -> PieceBytes:
     """The decoder's tables, far smaller than the encoder's."""
-    return PieceBytes(json.loads(file.text))
+    return PieceBytes.of(file.text)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text",
@@ -240,14 +268,38 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids",
     return docs.withColumn(text, decoded(F.coalesce(F.col(ids), F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, encode: Callable[[], Callable[[str], bytes]],
+               decode: Callable[[], Callable[[bytes], str]],
+               ids_form: Callable[[bytes], bytes] = bytes, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` and the SHA-256 digests ``ids_sha256`` and ``decoded_sha256``
+    of each text's ids and of the text decoded from them.
+
+    Ids and decoded texts stay inside the task: one Python worker encodes, decodes
+    and hashes, and only the digests come back. ``encode`` and ``decode`` give the
+    functions where they are needed; ``ids_form`` turns packed ids into the bytes
+    to hash. A null text counts as empty.
+    """
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        to_ids, to_text = encode(), decode()
+
+        def row(one: str) -> tuple[int, str, str]:
+            ids = to_ids(one)
+            return (len(ids) // 4, hashlib.sha256(ids_form(ids)).hexdigest(),
+                    hashlib.sha256(to_text(ids).encode()).hexdigest())
+
+        for texts in batches:
+            yield pd.DataFrame([row(t) for t in texts],
+                               columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = digests(F.coalesce(F.col(text), F.lit("")))
+    return docs.withColumn("_trip", found).select(
+        *[c for c in docs.columns if c not in ("n_tokens", "ids_sha256", "decoded_sha256")], "_trip.*")
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; digests of both sides of the round trip."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    path = tokenizer_path("byte_bpe_50k.json")
-    both = decode_ids(encode_texts(docs, path), path)
-    return both.select(
-        "doc_id",
-        F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    file = TokenizerFile(tokenizer_path("byte_bpe_50k.json"))
+    return round_trip(docs, lambda: encoder(file).encode, lambda: piece_bytes(file).decode
+                      ).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
