@@ -66,6 +66,20 @@ class TokenizerFile:
         return isinstance(other, TokenizerFile) and self.digest == other.digest
 
 
+class ModelFile:
+    """The bytes of a binary model file, sent to the tasks like `TokenizerFile`."""
+
+    def __init__(self, path: str):
+        self.data = Path(path).read_bytes()
+        self.digest = hashlib.sha256(self.data).hexdigest()
+
+    def __hash__(self) -> int:
+        return hash(self.digest)
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, ModelFile) and self.digest == other.digest
+
+
 def tokenizer_path(name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
