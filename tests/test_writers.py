@@ -8,6 +8,8 @@ import glob
 import os
 import pathlib
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tidecast.plans import retail, training_logs, uploads, weather
@@ -129,3 +131,24 @@ def test_encodings_are_told_apart_line_by_line(spark, scratch):
     found = read_csv_any_encoding(spark, str(folder), "name string").collect()
     assert sorted((r.encoding, r.name) for r in found) == [
         ("ISO-8859-1", "plain"), ("ISO-8859-1", "Île"), ("UTF-8", "Café"), ("UTF-8", "plain")]
+
+
+def test_a_save_that_breaks_off_leaves_the_last_version(spark, scratch):
+    from tidecast.sources.sinks import load_dataset, save_dataset
+    path = scratch + "/table"
+    with pytest.raises(FileNotFoundError):
+        load_dataset(spark, path)
+    broken = spark.range(100).repartition(4).withColumn("id", F.when(
+        F.col("id") == 7, F.raise_error(F.lit("lost"))).otherwise(F.col("id")))
+    with pytest.raises(PySparkException):
+        save_dataset(broken, path)
+    with pytest.raises(FileNotFoundError):
+        load_dataset(spark, path)
+    save_dataset(spark.range(5), path)
+    before = load_dataset(spark, path)
+    with pytest.raises(PySparkException):
+        save_dataset(broken, path)
+    assert load_dataset(spark, path).count() == 5
+    save_dataset(spark.range(3).withColumnRenamed("id", "other"), path)
+    assert load_dataset(spark, path).columns == ["other"]
+    assert before.count() == 5  # a read that began earlier goes on

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int = 8,
@@ -64,6 +65,14 @@ def state_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a new folder under the session's state
+    folder and read it back: later steps read only the columns they need."""
+    path = state_dir(df.sparkSession, f"landed/{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     sc = spark.sparkContext
