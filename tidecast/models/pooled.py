@@ -19,7 +19,7 @@ import numpy as np
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SPLIT = re.compile(r"^If \(feature (\d+) <= (\S+)\)$")
@@ -148,3 +148,70 @@ def predict_arrays(trees: list[tuple[float, dict]], x: np.ndarray) -> np.ndarray
             idx = np.where(inner, nxt, idx)
         total += weight * t["value"][idx]
     return total
+
+
+def sparse_inputs(df: DataFrame, inputs: Sequence[str], present: Mapping[str, Column],
+                  out: str = "features") -> tuple[DataFrame, list[str]]:
+    """Add ``out``, one vector of all inputs, for series that don't all have the same.
+
+    An input in ``present`` takes two places: its value, and 1 where that condition says
+    that the row's series has it. Both stay empty elsewhere, so a missing input differs
+    from a zero. Returns the names of the places too; they belong to the model.
+    """
+    columns, names = {}, []
+    for c in inputs:
+        value = F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+        if c in present:
+            columns[f"_has_{c}"] = present[c].cast("double")
+            value = F.when(present[c], value).otherwise(0.0)
+            names.append(f"has {c}")
+        columns[f"_in_{c}"] = value
+        names.append(c)
+    assembled = VectorAssembler(inputCols=list(columns), outputCol=out).transform(df.withColumns(columns))
+    return assembled.drop(*columns), names
+
+
+def kept_rounds(errors: Sequence[float], patience: int) -> int:
+    """Rounds to keep: the first with the least error, if rounds stop once ``patience``
+    of them in a row brought no new least error."""
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        elif i - best >= patience:
+            break
+    return best + 1
+
+
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after its first ``rounds`` trees."""
+    whole, sc = model._java_obj, SparkSession.active().sparkContext
+    kind = sc._jvm.org.apache.spark.ml.regression
+    trees = sc._gateway.new_array(kind.DecisionTreeRegressionModel, rounds)
+    weights = sc._gateway.new_array(sc._jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = whole.trees()[i], whole.treeWeights()[i]
+    return GBTRegressionModel(kind.GBTRegressionModel(
+        whole.uid(), trees, weights, whole.numFeatures()))
+
+
+def fit_until_flat(train: DataFrame, validation: DataFrame, label: str, rounds: int,
+                   patience: int = 100, max_depth: int = 4, step_size: float = 0.01,
+                   seed: int = 7) -> tuple[GBTRegressionModel, list[tuple[int, float, float]]]:
+    """Fit boosted trees on ``train`` (``features`` and ``label``) and keep the round that
+    does best on ``validation``.
+
+    Returns the model up to that round, and per round its mean squared error on the
+    training and the validation rows. ``rounds`` caps the trees; all of them are fitted
+    in one run, since the errors of every round then take one pass over the rows each.
+    """
+    train, validation = (df.select("features", label).persist() for df in (train, validation))
+    try:
+        model = GBTRegressor(labelCol=label, maxIter=rounds, maxDepth=max_depth,
+                             stepSize=step_size, seed=seed).fit(train)
+        errors = [model.evaluateEachIteration(df, "squared") for df in (train, validation)]
+    finally:
+        train.unpersist()
+        validation.unpersist()
+    log = [(i, *both) for i, both in enumerate(zip(*errors), 1)]
+    return first_rounds(model, kept_rounds(errors[1], patience)), log
