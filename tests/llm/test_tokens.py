@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tidecast.llm.bpe import decode_ids, encode_texts
 from tidecast.llm.common import tokenizer_path
-from tidecast.llm.packing import best_fit, pack, pack_documents
+from tidecast.llm.packing import WordIds, best_fit, pack, pack_documents
 from tidecast.llm.token_counts import count_tokens
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -58,6 +58,22 @@ def test_partitions_share_sequences(spark):
     assert packed["sequence_id"].nunique() <= 1.08 * sum(lengths) / 1000 + 1
 
 
+def test_every_letter_before_a_stop_or_comma():
+    texts = [f"a{chr(c)}{end}" for c in range(0x110000) if chr(c).isalpha() for end in ".,"]
+    assert len(texts) > 200_000
+    with open(tokenizer_path(WORDS), encoding="utf-8") as file:
+        encode = WordIds(file.read()).encode
+    for at in range(0, len(texts), 20_000):
+        part = texts[at:at + 20_000]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(part, b"")]
+        assert found == library_ids(WORDS, part)
+
+
+def test_long_and_short_pieces_from_different_partitions_meet(spark):
+    rows = spark.range(0, 12_000, numPartitions=8).selectExpr("id", "if(id < 6000, 2500L, 1500L) as length")
+    assert pack(rows).select("sequence_id").distinct().count() <= 6_200
+
+
 def test_best_fit_takes_the_tightest_bin():
     bins, offsets = best_fit(np.array([6, 7, 3, 4]), 10)
     assert bins[2] == bins[1] and bins[3] == bins[0]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tidecast.llm.bpe import packed_ids
-from tidecast.llm.common import TokenizerFile, read_table, stored, tokenizer_path
+from tidecast.llm.common import TokenizerFile, read_table, shuffle_partitions, stored, tokenizer_path
 
 CAPACITY, END_OF_DOCUMENT = 4096, 1
 #: Pieces that a task packs at once, groups merged into one per round, and the
@@ -66,9 +67,16 @@ class WordIds:
             found[word] = packed_ids(one.ids)
         return [found[w] for w in words]
 
+    @staticmethod
+    def _ends_in_letter(word: str) -> bool:
+        """Whether a word still ends in a letter once the tokenizer has normalised it:
+        some letters become a letter and a mark."""
+        last = word[-1:]
+        return last.isalpha() and (last.isascii() or normalize("NFC", last).lower()[-1].isalpha())
+
     def _learn(self, words: list[str]) -> None:
         """Look up new words; a stop or comma after a letter is always its own token."""
-        stems = [w[:-1] if w[-1:] in self.ends and w[-2:-1].isalpha() else w for w in words]
+        stems = [w[:-1] if w[-1:] in self.ends and self._ends_in_letter(w[:-1]) else w for w in words]
         new = list({s for s in stems if s not in self.known})
         self.known.update(zip(new, self._ids(new)))
         for word, stem in zip(words, stems):
@@ -213,7 +221,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     extra = T.StructType.fromDDL("_bin long, _offset long, _group long")
-    packed = stored(pieces.mapInArrow(
+    # dealt out first, so that every task has long and short pieces to match
+    dealt = pieces.repartition(shuffle_partitions(spark))
+    packed = stored(dealt.mapInArrow(
         _pack_partition(capacity), T.StructType([*pieces.schema, *extra])), "packed")
     under = (
         packed.groupBy(F.col("_bin").alias("bin"), F.col("_group").alias("grp"))
