@@ -221,8 +221,9 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     counts of all links of a row; ``n_best`` is the number of links whose count is
     the highest of their first id. Rows without links have zeros.
 
-    Distinct pairs are counted before they are exchanged. Spark sends their table to
-    all tasks while it is small, and joins by exchange beyond that.
+    Distinct pairs are counted before they are exchanged, and links meet their counts in
+    an exchange by pair, since the number of pairs has no useful bound. A row holds a
+    pair once, so even the commonest one is a small part of all links.
     """
     rows = stored(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
     links = rows.select("_row", F.inline("links"))
@@ -230,7 +231,7 @@ def with_link_counts(aligned: DataFrame) -> DataFrame:
     counts = stored(
         links.groupBy("pair").agg(F.count("*").alias("rows"))
         .withColumn("best", F.col("rows") == F.max("rows").over(first_id)), "link_counts")
-    totals = links.join(counts, "pair").groupBy("_row").agg(
+    totals = links.join(counts.hint("merge"), "pair").groupBy("_row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("rows")).alias("count_sum"))
     return rows.join(totals, "_row", "left").select(
