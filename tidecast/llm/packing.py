@@ -31,7 +31,7 @@ CAPACITY, END_OF_DOCUMENT = 4096, 1
 BLOCK, FAN_IN, PASSED_ON = 200_000, 32, 20_000
 #: A sequence filled to this share is final.
 NEARLY_FULL = 0.99
-WORDS, WORD_CHARS, TEXTS_AT_ONCE = 300_000, 40, 64
+WORDS, WORD_CHARS, TEXTS_AT_ONCE = 700_000, 40, 64
 
 
 class WordIds:
