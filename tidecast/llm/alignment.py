@@ -35,7 +35,7 @@ WORD = re.compile(r"\s*\S(?:[^ ]*\S)?(?= |\Z)|.+", re.DOTALL)
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 256, 500
 #: The longest word that is remembered, the memory for such words, and what one
 #: takes besides its own text.
-REMEMBERED_CHARS, MEMORY, WORD_BYTES = 40, 96 << 20, 300
+REMEMBERED_CHARS, MEMORY, WORD_BYTES = 40, 200 << 20, 300
 RESULT = ("n_a long, n_b long, n_groups long, n_links long, groups string, "
           "links array<struct<pair: long, times: long>>")
 
