@@ -188,11 +188,13 @@ def recursive_forecast_np(recent: Sequence[float], last_date: pd.Timestamp, hori
 
 def recursive_forecast_batch(recent: Sequence[Sequence[float]], last_date: pd.Series,
                              horizon: int, predict: Callable[[np.ndarray], np.ndarray],
-                             step_days: int = 1, extra: Sequence[float] = (0.0, 0.0)):
+                             step_days: int = 1, extra: Sequence[float] = (0.0, 0.0),
+                             days: np.ndarray | None = None):
     """The aligned recursion for many series at once (one row each): per step,
     the inputs of every series form one matrix (same layout as
     :func:`recursive_forecast_np`) and ``predict`` maps it to one prediction
-    per series. Yields ``(step, dates, predictions)`` per step."""
+    per series. ``days`` (series by step, days since 1970) gives the steps' dates
+    where they aren't evenly spaced. Yields ``(step, dates, predictions)`` per step."""
     n = len(recent)
     hist = np.zeros((n, 7))
     for i, r in enumerate(recent):
@@ -204,7 +206,8 @@ def recursive_forecast_batch(recent: Sequence[Sequence[float]], last_date: pd.Se
         l1, l2 = hist[:, 0], hist[:, 1]
         with np.errstate(divide="ignore", invalid="ignore"):
             pct = np.where(l2 == 0, 0.0, (l1 / np.where(l2 == 0, 1.0, l2) - 1.0) * 100.0)
-        day = dates + pd.Timedelta(days=step * step_days)
+        day = (dates + pd.Timedelta(days=step * step_days) if days is None
+               else pd.Series(pd.to_datetime(days[:, step - 1], unit="D")))
         cal = [day.dt.weekday, day.dt.quarter, day.dt.month, day.dt.year, day.dt.dayofyear]
         x = np.column_stack([hist, l1, pct, np.sign(l1 - l2),
                              *[c.to_numpy(dtype=float) for c in cal], *extra_cols])
