@@ -32,6 +32,12 @@ def fold_of(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
+def hashed_share(share: float, *keys: str) -> Column:
+    """Whether a row is in the part of about ``share`` of all rows that the hash of its
+    keys picks: the same rows in every run, however the table is partitioned."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) < int(min(1.0, share) * (1 << 52))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

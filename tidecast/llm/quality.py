@@ -10,16 +10,16 @@ thus say little, and only grouped sums are exchanged.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import fold_of, read_table, spread_join, stored
+from tidecast.llm.common import fold_of, hashed_share, read_table, spread_join, stored
 
-#: Labelled rows that the classifier is fitted on, at most.
+#: Labelled documents that the classifier is fitted on, about; all, if there are fewer.
 LABELLED_ROWS = 20_000
 SIGNS = ["marks", "capitals", "repeats", "variety", "bars", "word_length", "digits", "size"]
 MARK = re.compile(r"[#&*$%!^~@<>{}\\=+]")
@@ -109,30 +109,32 @@ def site_posteriors(scored: DataFrame) -> tuple[DataFrame, float]:
 
 
 def quality_scores(docs: DataFrame, labelled: DataFrame, host: Column, path: Column,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Score documents: ``own`` (text alone), ``host_share``, ``path_share``,
     ``quality`` (0 to 1) and ``keep`` (at least one half).
 
     ``labelled`` has ``key`` and ``quality`` 0 or 1 for some documents; other
-    values are ignored. Null hosts and paths form a site of their own. Null and
+    values are ignored, and a repeated key teaches once. Null hosts and paths form a site of their own. Null and
     empty texts have no signs and are never kept. If the labels name no good or no bad
-    document, texts tell nothing and every other document is kept.
+    document, texts tell nothing and every other document is kept. Columns named in
+    ``carry`` are handed on with each row.
     """
-    blank = F.coalesce(F.trim(F.col(text)) == "", F.lit(True)).alias("blank")
     measured = stored(with_signs(docs.select(
         F.col(key).alias("id"), F.coalesce(host, F.lit("")).alias("host"),
-        F.coalesce(path, F.lit("")).alias("path"), F.col(text).alias("text")), "text")
-        .select("id", "host", "path", blank, "signs"), "signs")
+        F.coalesce(path, F.lit("")).alias("path"), F.col(text).alias("text"), *carry), "text")
+        .select("id", "host", "path", F.coalesce(F.trim("text") == "", F.lit(True)).alias("blank"), "signs", *carry), "signs")
     labels = labelled.where("quality in (0, 1)").select(F.col(key).alias("id"), "quality")
-    sample = (measured.where("not blank").join(labels, "id").orderBy(F.xxhash64("id"))
-              .limit(LABELLED_ROWS).select("signs", "quality").toPandas())
+    picked = labels.where(hashed_share(LABELLED_ROWS / max(1, labels.count()), "id"))
+    sample = (measured.where("not blank").join(picked, "id").groupBy("id")
+              .agg(F.min("signs").alias("signs"), F.min("quality").alias("quality"))
+              .toPandas().sort_values("id"))
     weights, base = np.zeros(len(SIGNS) + 1), 0.5
     if sample["quality"].nunique() == 2:
         y = sample["quality"].to_numpy(float)
         weights, base = fit_logistic(np.stack(sample["signs"].to_list()), y), float(y.mean())
     sum_ = sum((F.col("signs")[i] * float(w) for i, w in enumerate(weights[:-1])),
                F.lit(float(weights[-1])))
-    scored = measured.select("id", "host", "path", "blank",
+    scored = measured.select("id", "host", "path", "blank", *carry,
                              F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-sum_))).alias("own"))
     sites, overall = site_posteriors(scored)
     joined = spread_join(scored.withColumn("site", F.concat_ws("\x1f", "host", "path")),
@@ -141,15 +143,15 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, host: Column, path: Col
     evidence = _logit(F.col("own")) - _logit(F.lit(base)) + _logit(F.col("path_share"))
     quality = F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-evidence)))
     return joined.select(F.col("id").alias(key), "own", "host_share", "path_share",
-                         quality.alias("quality"), ((quality >= 0.5) & ~F.col("blank")).alias("keep"))
+                         quality.alias("quality"), ((quality >= 0.5) & ~F.col("blank")).alias("keep"), *carry)
 
 
 def document_quality(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None,
-                     folds: int = 5, held: int = 0) -> DataFrame:
+                     folds: int = 5, held: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Quality of every document; labels of one fold are left for measuring.
 
     A document's source is its host, and the source's part in one language the
     path."""
     docs = read_table(spark, tables_dir, "documents") if docs is None else docs
     labels = read_table(spark, tables_dir, "labels").where(fold_of("doc_id", folds) != held)
-    return quality_scores(docs, labels, F.col("source"), F.col("lang"))
+    return quality_scores(docs, labels, F.col("source"), F.col("lang"), carry=carry)
