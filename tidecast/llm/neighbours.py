@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.llm.common import read_table, stored
+from tidecast.llm.common import hashed_share, read_table, stored
 
-#: The forest, the vectors of the sample it is fitted on, and rows of a block.
+#: The forest, about how many vectors it is fitted on, and rows of a block.
 TREES, SAMPLE, BLOCK = 8, 20_000, 4_096
+#: Queries that meet a block in one group, if they spread evenly over the leaves.
+ASKED = 16_384
 #: Leaves that a query sees, as a share of one tree: 1.3 times all vectors, many of
 #: them more than once. Vectors without clusters need as much for 90 % recall.
 SEEN = 1.3
@@ -146,7 +148,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     exactly.
     """
     sized = (vectors.where(F.col(vector).isNotNull() & F.col(key).isNotNull())
-             .groupBy(F.size(vector).alias("size")).agg(F.count("*").alias("n"))
+             .groupBy(F.size(vector).alias("size")).agg(F.count("*").alias("n"), F.count_if(is_query).alias("asks"))
              .orderBy(F.desc("n"), "size").first())
     size = sized["size"] if sized else 0
     rows = (vectors.where(F.col(key).isNotNull() & usable(F.col(vector), size))
@@ -157,7 +159,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     held = stored(rows.select("id", "vector").withColumn("copy", F.dense_rank().over(copies))
                   .where(F.col("copy") <= k + 1).dropDuplicates(["id"]).select("id", "vector"), "vectors")
     total = held.count()
-    sample = held.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()["vector"]
+    sample = held.where(hashed_share(SAMPLE / max(1, total), "id")).toPandas().sort_values("id")["vector"]
     # a leaf holds about a block, and at least 16 vectors of the sample
     depth = max(0, min(int(np.ceil(np.log2(max(1, total) / BLOCK))),
                        int(np.log2(max(1, len(sample) / 16)))))
@@ -172,7 +174,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
         f"tree long, leaf long, id long, vector {held.schema['vector'].dataType.simpleString()}")
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
     # queries of a leaf are dealt to as many groups as keep each of bounded size
-    groups = -(-total // (100 * BLOCK)) or 1
+    groups = int(np.ceil(sized["asks"] * seen / forest.trees / ASKED)) if total else 1
+    groups = max(1, groups)
     place = ["tree", "leaf", "block", "part"]
     filed = filed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
