@@ -17,15 +17,23 @@ from tidecast.llm.packing import pack_documents
 from tidecast.llm.quality import document_quality
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``rejected``; null ids stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti"
-                     ).select(*docs.columns)
+def _once(docs: DataFrame) -> DataFrame:
+    """One row for each id; rows without an id stay."""
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"))
+                      .where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    return (docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that text and site mark as poor, and blank ones."""
-    return _without(docs, document_quality(spark, sf_dir, docs).where("not keep"))
+    """Drop documents that text and site mark as poor, and blank ones, with or without an id."""
+    read = ["doc_id", "source", "lang", "text"]
+    marks = {"_row": F.xxhash64(*read), "_check": F.hash(*read)}
+    scored = document_quality(spark, sf_dir, docs.withColumns(marks), carry=list(marks))
+    rejected = stored(scored.where("not keep").select(*marks).distinct(), "rejected")
+    return docs.withColumns(marks).join(rejected, list(marks), "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +42,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near duplicates, and one row of each id. Groups
+    are named by ids, so documents without an id stay."""
+    copies = stored(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
+    return _once(docs.join(copies, "doc_id", "left_anti").select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
