@@ -212,7 +212,8 @@ def _merge(capacity: int):
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Assign every row to a sequence: adds ``sequence_id`` and ``offset``.
+    """Assign every row to a sequence: adds ``sequence_id`` and ``offset``, in place of
+    columns that already have these names.
 
     ``pieces`` has a ``length`` column of 1 to ``capacity``; other columns pass
     through untouched, and repeated rows are separate pieces. Rows in a sequence
@@ -222,9 +223,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     extra = T.StructType.fromDDL("_bin long, _offset long, _group long")
     # dealt out first, so that every task has long and short pieces to match
-    dealt = pieces.repartition(shuffle_partitions(spark))
+    # and held as one column each, whose names inside can clash with nothing
+    dealt = pieces.select(F.struct(*pieces.columns).alias("_piece"), F.col("length").cast("long").alias("length")
+                          ).repartition(shuffle_partitions(spark))
     packed = stored(dealt.mapInArrow(
-        _pack_partition(capacity), T.StructType([*pieces.schema, *extra])), "packed")
+        _pack_partition(capacity), T.StructType([*dealt.schema, *extra])), "packed")
     under = (
         packed.groupBy(F.col("_bin").alias("bin"), F.col("_group").alias("grp"))
         .agg(F.sum("length").alias("fill")).where(F.col("fill") < NEARLY_FULL * capacity)
@@ -250,7 +253,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         ).select("bin", "grp", "fill")
     placed = packed.join(moves.withColumnRenamed("bin", "_bin"), "_bin", "left")
     return placed.select(
-        *pieces.columns,
+        *[F.col("_piece")[c].alias(c) for c in pieces.columns if c.lower() not in ("sequence_id", "offset")],
         F.coalesce("parent", "_bin").alias("sequence_id"),
         (F.col("_offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
     )
