@@ -6,10 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidecast.models.gbm import boosted_column, fit_boosted, importance
+from tidecast.models.gbm import boosted_column, fit_boosted, fit_boosted_series, importance
 from tidecast.models.seasonal import PARAMS_SCHEMA, fit_from_record, fit_seasonal, params_record
 from tidecast.plans import upload_models as M
 
@@ -121,3 +122,28 @@ def test_boosted_forecast_numpy_fold_equals_column_fold(spark):
     for k in a:
         assert a[k].date == b[k].date
         assert a[k].prediction == pytest.approx(b[k].prediction, rel=1e-9, abs=1e-9)
+
+
+def test_series_fitted_side_by_side_get_the_trees_they_get_alone():
+    rng = np.random.default_rng(5)
+    series = []
+    for n in (9, 40, 160):
+        x = rng.normal(size=(n, 3)).round(1)
+        y = 2 * x[:, 0] + rng.normal(size=n)
+        cut = n * 2 // 3
+        series.append((x[:cut], y[:cut], x[cut:], y[cut:]))
+    together = fit_boosted_series(series, max_trees=60, patience=8, learning_rate=0.1)
+    for data, fit in zip(series, together):
+        alone = fit_boosted(*data, max_trees=60, patience=8, learning_rate=0.1)
+        assert fit.rounds_run == alone.rounds_run
+        for name in ("feature", "threshold", "leaf", "gain"):
+            np.testing.assert_array_equal(getattr(fit, name), getattr(alone, name))
+
+
+def test_uploads_reach_a_fit_whole_and_several_at_a_time(monkeypatch):
+    monkeypatch.setattr(M, "FIT_ROWS", 5)
+    rows = pd.DataFrame({"upload_id": list("aaabbcccccccd"), "row_no": range(13, 0, -1), "date": "2024-01-01"})
+    found = list(M.whole_uploads(rows[at:at + 2] for at in range(0, 13, 2)))
+    assert [[(u["upload_id"].iloc[0], len(u)) for u in part] for part in found] == [
+        [("a", 3), ("b", 2)], [("c", 7), ("d", 1)]]
+    assert all(u["row_no"].is_monotonic_increasing for part in found for u in part)
