@@ -145,5 +145,5 @@ def test_uploads_reach_a_fit_whole_and_several_at_a_time(monkeypatch):
     rows = pd.DataFrame({"upload_id": list("aaabbcccccccd"), "row_no": range(13, 0, -1), "date": "2024-01-01"})
     found = list(M.whole_uploads(rows[at:at + 2] for at in range(0, 13, 2)))
     assert [[(u["upload_id"].iloc[0], len(u)) for u in part] for part in found] == [
-        [("a", 3), ("b", 2)], [("c", 7), ("d", 1)]]
+        [("a", 3), ("b", 2)], [("c", 7)], [("d", 1)]]
     assert all(u["row_no"].is_monotonic_increasing for part in found for u in part)
