@@ -78,3 +78,8 @@ def test_chunked_sequence_windows_equal_plain(spark, request, which, chunk_rows)
 
 def _rows_of(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
+
+
+def test_the_windows_of_small_tables_use_every_core(spark, small_dir):
+    features = U.positioned_feature_table(spark, small_dir)
+    assert features.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
