@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidecast.llm.language import fit_languages, with_language
+from tidecast.llm.language import count_languages, fit_languages, with_language
 from tidecast.llm.quality import document_quality, quality_scores
 from tidecast.llm.toxicity import document_toxicity, fit_toxicity, with_toxicity
 
@@ -82,3 +82,10 @@ def test_toxicity(spark, sf_dir, odd_docs, no_docs):
     model = fit_toxicity(odd_docs, no_docs.select("doc_id"), 0.1)
     scores = with_toxicity(odd_docs, model).select("score", "predicted").distinct().collect()
     assert len(scores) == 1 and abs(scores[0]["score"] - 0.1) < 1e-6 and scores[0]["predicted"] == 0
+
+
+def test_language_models_have_one_row_for_each_key(spark):
+    rows = spark.createDataFrame([("en", "the tree"), ("de", "der tee"), ("fr", "le the")], "lang string, text string")
+    entries = count_languages(rows).entries.toPandas()
+    assert entries["key"].is_unique and entries["at"].map(len).max() == 3
+    assert (entries["at"].map(len) == entries["value"].map(len)).all()

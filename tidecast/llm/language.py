@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -185,8 +186,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageModels:
-    """All languages' models: ``entries`` has rows (key, at, value), ``at`` being the
-    language's place in ``languages``; ``ceiling`` the highest usual cross-entropy."""
+    """All languages' models: ``entries`` has one row for each key, with the places in
+    ``languages`` of those that have it (``at``) and their values (``value``);
+    ``ceiling`` the highest usual cross-entropy."""
 
     languages: list[str]
     letters: int
@@ -220,8 +222,11 @@ def count_languages(rows: DataFrame) -> LanguageModels | None:
         array(struct(context as gram, true as before, cut * size(next) / total as value)),
         transform(next, x -> struct(x.gram as gram, false as before, (x.n - cut) / total as value))))"""))
     letters = levels.where("size = 1").select("gram").distinct().count() + 1  # and the mark before words
+    # one row a key, so that a chunk of texts is sent each key once and not once a language
+    entries = entries.select(_entry_key("gram", "before").alias("key"), F.struct("at", "value").alias("entry")
+                             ).groupBy("key").agg(F.collect_list("entry").alias("entry"))
     return LanguageModels(languages, letters, stored(
-        entries.select(_entry_key("gram", "before").alias("key"), "at", "value"), "entries"))
+        entries.select("key", F.col("entry.at").alias("at"), F.col("entry.value").alias("value")), "entries"))
 
 
 def _needed_keys(at: int, text: int):
@@ -262,8 +267,9 @@ def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
                        ("cross_entropy", pa.float64()), ("letters", pa.float64())])
 
     def scored(texts: pa.Table, entries: pa.Table) -> pa.Table:
-        identifier = Identifier(ModelPart(languages, letters, *(
-            entries[c].to_numpy() for c in ("key", "at", "value"))))
+        key = np.repeat(entries["key"].to_numpy(), pc.list_value_length(entries["at"]).to_numpy())
+        identifier = Identifier(ModelPart(languages, letters, key, *(
+            pc.list_flatten(entries[c]).to_numpy() for c in ("at", "value"))))
         found = []
         for at in range(0, len(texts), 256):
             part = identifier.identify([t or "" for t in texts[text][at:at + 256].to_pylist()])
