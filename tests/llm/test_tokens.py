@@ -69,6 +69,20 @@ def test_every_letter_before_a_stop_or_comma():
         assert found == library_ids(WORDS, part)
 
 
+def test_signs_after_a_word():
+    texts = ["so!!", "SO,***", "don't.", "it's!", "rock'", "x'.", "3.", "a1;", "é$$$", "ß_", "<|endoftext|>", "a<|endoftext|>",
+             "<|endoftext|>.", "!", "...", "", "a.b.", "q" * 60 + "?!", "q" * 30 + "#" * 60, "word\u0301!", "\u0130&&"]
+    with open(tokenizer_path(WORDS), encoding="utf-8") as file:
+        words = WordIds(file.read())
+    for part in (texts, texts[::-1], [" ".join(texts)]):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(part, b"")] == library_ids(WORDS, part)
+    # a word is looked up once, whatever signs follow it
+    asked = []
+    look_up, words._ids = words._ids, lambda new: asked.extend(new) or look_up(new)
+    words.encode(["river river! river!? river,"], b"")
+    assert asked.count("river") == 1 and not {"river!", "river!?", "river,"} & {*asked}
+
+
 def test_long_and_short_pieces_from_different_partitions_meet(spark):
     rows = spark.range(0, 12_000, numPartitions=8).selectExpr("id", "if(id < 6000, 2500L, 1500L) as length")
     assert pack(rows).select("sequence_id").distinct().count() <= 6_200

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
+from string import punctuation
 from unicodedata import normalize
 
 import numpy as np
@@ -48,20 +50,25 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-        self.ends = {end: self._ids([end])[0] for end in ".,"}
+
+    def _joined(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters only, encoded as one text, which is much faster, and
+        parted after the pieces that end a word. Words that have several parts are left out."""
+        if not words:
+            return {}
+        whole = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(whole[0].ids, "<u4")
+        stops = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(stops) == len(words):
+            data = ids.tobytes()
+            return {w: data[a:b] for w, a, b in zip(words, [0, *stops.tolist()], stops.tolist())}
+        if len(words) == 1:
+            return {}
+        half = len(words) // 2
+        return self._joined(words[:half]) | self._joined(words[half:])
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Words of letters only are encoded as one text, which is
-        much faster, and parted after the pieces that end a word."""
-        plain = [w for w in words if w.isalpha()]
-        found: dict[str, bytes] = {}
-        if plain:
-            whole = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
-            ids = np.array(whole[0].ids, "<u4")
-            stops = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
-            if len(stops) == len(plain):  # else some word has several parts
-                data = ids.tobytes()
-                found = {w: data[a:b] for w, a, b in zip(plain, [0, *stops.tolist()], stops.tolist())}
+        found = self._joined([w for w in words if w.isalpha()])
         rest = [w for w in words if w not in found]
         for word, one in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             found[word] = packed_ids(one.ids)
@@ -74,27 +81,37 @@ class WordIds:
         last = word[-1:]
         return last.isalpha() and (last.isascii() or normalize("NFC", last).lower()[-1].isalpha())
 
+    def _stem(self, word: str) -> str:
+        """A word without the signs at its end, if only letters stand before them: those
+        signs are always tokens of their own."""
+        stem = word.rstrip(punctuation)
+        return stem if len(stem) < len(word) and stem.isalpha() and self._ends_in_letter(stem) else word
+
     def _learn(self, words: list[str]) -> None:
-        """Look up new words; a stop or comma after a letter is always its own token."""
-        stems = [w[:-1] if w[-1:] in self.ends and self._ends_in_letter(w[:-1]) else w for w in words]
-        new = list({s for s in stems if s not in self.known})
-        self.known.update(zip(new, self._ids(new)))
-        for word, stem in zip(words, stems):
-            if word is not stem:
-                self.known[word] = self.known[stem] + self.ends.get(word[len(stem):], b"")
+        """Look up new words, and the signs after them apart."""
+        known = self.known
+        stems = [w if w.isalpha() else self._stem(w) for w in words]
+        ends = [w[len(s):] for w, s in zip(words, stems)]
+        new = [w for w in {*stems, *ends} if w not in known]
+        known.update(zip(new, self._ids(new)))
+        for word, stem, end in zip(words, stems, ends):
+            if end:
+                known[word] = known[stem] + known[end]
 
     def encode(self, texts: list[str], last: bytes) -> list[bytes]:
         known = self.known
         if len(known) > WORDS:
             known.clear()
         split = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
         self._learn(new)
         packed = [b"".join([*map(known.__getitem__, words), last]) for words in split]
         for word in new:
             if len(word) > WORD_CHARS:
-                known.pop(word, None)
-                known.pop(word[:-1], None)
+                stem = self._stem(word)
+                for part in (word, stem, word[len(stem):]):
+                    if len(part) > WORD_CHARS:
+                        known.pop(part, None)
         return packed
 
 
