@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from tidecast.plans import retail, uploads
+from tidecast.plans import retail, upload_models, uploads
 
 
 def _plan(df) -> str:
@@ -99,3 +99,11 @@ def test_series_do_not_affect_each_other_and_inputs_are_causal(spark):
     for n in range(1, 13):
         assert [f1[("a", n)][c] for c in inputs] == [f2[("a", n)][c] for c in inputs]
     assert any(f1[("a", 13)][c] != f2[("a", 13)][c] for c in inputs)
+
+
+@pytest.mark.parametrize("query", [
+    upload_models.boosted_fit_evaluate, upload_models.boosted_forecast,
+    upload_models.seasonal_fit_evaluate, upload_models.seasonal_forecast])
+def test_features_are_computed_once(spark, small_dir, query):
+    """What follows the fits reads the saved feature table and not the uploads again."""
+    assert not [f for f in query(spark, small_dir).inputFiles() if "sales_uploads" in f]
