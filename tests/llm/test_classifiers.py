@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidecast.llm.language import count_languages, fit_languages, with_language
+from tidecast.llm.language import WORD, count_languages, fit_languages, letter_runs, padded, split_words, with_language
 from tidecast.llm.quality import document_quality, quality_scores
 from tidecast.llm.toxicity import document_toxicity, fit_toxicity, with_toxicity
 
@@ -89,3 +90,17 @@ def test_language_models_have_one_row_for_each_key(spark):
     entries = count_languages(rows).entries.toPandas()
     assert entries["key"].is_unique and entries["at"].map(len).max() == 3
     assert (entries["at"].map(len) == entries["value"].map(len)).all()
+
+
+def test_texts_are_taken_apart_by_their_distinct_words():
+    # made up for the test: capital sigmas, signs inside and around words, odd white space
+    texts = ["ΟΔΟΣ ΣΑΣ, ΟΔΟΣ.", None, "", "it's x_1 a²b\u00a0É\u2003é\x85Z 漢字、仮名 12 ", "İstanbul ΑΣ\u200bΑ It's"]
+    words, which, sizes = split_words(pa.array(texts))
+    held = [words[i] for i in which]
+    found = [WORD.findall((t or "").lower()) for t in texts]
+    assert held == sum(found, []) and sizes.tolist() == list(map(len, found))
+    assert len(set(words)) == len(words)
+    runs, ends, lengths = letter_runs(["banana", "", "bananas", "𝔘na"])
+    letters = ["".join(map(chr, run)) for run in runs[ends]]
+    assert letters == [padded(w)[i:i + 4] for w in ("banana", "bananas", "𝔘na") for i in range(len(w) + 1)]
+    assert lengths.tolist() == [7, 0, 8, 4] and len(runs) == len(set(letters)) < len(letters)

@@ -11,7 +11,6 @@ is far above what known texts of the language have.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -30,8 +29,10 @@ ORDER = 4
 CHUNK_BYTES = 16 << 20
 #: Rejection: so far above the highest known cross-entropy, and more for few letters.
 SLACK, SHORT_SLACK = 1.5, 6.0
-#: Letters that count in the confidence, and distinct words a task remembers.
-LETTERS_WEIGHED, WORDS = 40, 250_000
+#: Letters that count in the confidence.
+LETTERS_WEIGHED = 40
+#: Distinct words that a task remembers, and the words and texts it takes apart at a time.
+WORDS, WORDS_TOGETHER, TEXTS_TOGETHER = 250_000, 50_000, 4_096
 UNKNOWN = "und"
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -53,28 +54,78 @@ def gram_hashes(codes: np.ndarray, order: int) -> np.ndarray:
         if order else np.zeros((*codes.shape[:-1], n), np.uint64)
 
 
-def word_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the model's entries for every letter of the words, and the words'
-    letters. Each letter has, from the shortest order, the key of the n-gram that it
-    ends and that of the letters before it, which is inverted."""
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of the texts in lower case, which of them follow one another in
+    all texts, and how many of these each text has.
+
+    No word spans white space, so only the distinct pieces between it are looked into.
+    """
+    pieces = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
+    coded = pieces.flatten().dictionary_encode()
+    words: dict[str, int] = {}
+    held, sizes = [], []
+    for piece in coded.dictionary.to_numpy(zero_copy_only=False):
+        piece = piece.lower()
+        found = [piece] if piece.isalpha() else WORD.findall(piece)
+        held += [words.setdefault(w, len(words)) for w in found]
+        sizes.append(len(found))
+    piece, sizes = coded.indices.to_numpy(), np.array(sizes, np.int32)
+    many = sizes[piece]
+    after = np.concatenate([[0], np.cumsum(many)])
+    place = np.repeat(np.cumsum(sizes)[piece] - after[1:], many)
+    place += np.arange(len(place))
+    which = np.array(held, np.int32)[place]
+    ends = np.cumsum(pc.list_value_length(pieces).to_numpy(), dtype=np.int64)
+    return list(words), which, np.diff(after[ends], prepend=0)
+
+
+def words_by_group(group: pa.Array, texts: pa.Array) -> tuple[list, np.ndarray, list[str], np.ndarray]:
+    """How often each group of texts has each of its words: the groups, and for each pair
+    which group it is, the word and the number. Pairs of a group follow one another."""
+    words, which, sizes = split_words(texts)
+    coded = group.dictionary_encode()
+    pair, n = np.unique(np.repeat(coded.indices.to_numpy().astype(np.int64), sizes) * len(words) + which,
+                        return_counts=True)
+    of, word = np.divmod(pair, max(len(words), 1))
+    return coded.dictionary.to_pylist(), of, [words[i] for i in word.tolist()], n
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and which of them each one is."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+
+
+def letter_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of ``ORDER`` (four) code points in the padded words, which of them
+    each letter ends, and the words' letters. What a model says of a letter depends on its
+    run only, and words share most of them."""
     marked = [padded(w) for w in words]
-    lengths = np.array([max(0, len(m) - ORDER + 1) for m in marked], np.int64)
-    keys = np.empty((lengths.sum(), 2 * ORDER), np.uint64)
-    if len(keys):
-        codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        sizes = np.array([len(m) for m in marked])
-        some = np.flatnonzero(lengths)
-        ends = (np.repeat((np.cumsum(sizes) - sizes)[some] + ORDER - 1, lengths[some]) + np.arange(len(keys))
-                - np.repeat(np.cumsum(lengths[some]) - lengths[some], lengths[some]))
-        for order in range(1, ORDER + 1):
-            keys[:, 2 * order - 2] = gram_hashes(codes, order)[ends - order + 1]
-            keys[:, 2 * order - 1] = ~gram_hashes(codes, order - 1)[ends - order + 1]
-    return keys.view(np.int64), lengths
+    sizes = np.array([len(m) for m in marked], np.int64)
+    lengths = np.maximum(sizes - ORDER + 1, 0)
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32).astype(np.int64)
+    at = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    # a code point has 21 bits, so three fit into a number, and its place and the fourth into another
+    firsts, first = distinct(codes[at] << 42 | codes[at + 1] << 21 | codes[at + 2])
+    runs, which = distinct(first << 21 | codes[at + 3])
+    first, last = firsts[runs >> 21], (1 << 21) - 1
+    return np.stack([first >> 42, first >> 21 & last, first & last, runs & last], axis=1), which, lengths
+
+
+def run_keys(runs: np.ndarray) -> np.ndarray:
+    """Keys of the model's entries for the last letter of each run: from the shortest
+    order, that of the n-gram which it ends and that of the letters before it, which is
+    inverted."""
+    codes, keys = runs.astype(np.uint64), np.empty((len(runs), 2 * ORDER), np.uint64)
+    for order in range(1, ORDER + 1):
+        keys[:, 2 * order - 2] = gram_hashes(codes[:, ORDER - order:], order)[:, 0]
+        keys[:, 2 * order - 1] = ~gram_hashes(codes[:, ORDER - order:-1], order - 1)[:, 0]
+    return keys.view(np.int64)
 
 
 @F.pandas_udf(LongType())
 def _entry_key(grams: pd.Series, before: pd.Series) -> pd.Series:
-    """The key of an n-gram of any order, as ``word_keys`` has it."""
+    """The key of an n-gram of any order, as ``run_keys`` has it."""
     text = "".join(g.rjust(ORDER, "\0") for g in grams)
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64).reshape(-1, ORDER)
     hashes = gram_hashes(codes, ORDER)[:, 0]
@@ -99,59 +150,38 @@ class ModelPart:
 
     def word_costs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Negative log-likelihood of each word per language, and its letters."""
-        keys, lengths = word_keys(words)
-        costs = np.zeros((len(words), len(self.languages)))
-        if len(keys):
+        costs, lengths = np.zeros((len(words), len(self.languages))), np.zeros(len(words), np.int64)
+        for start in range(0, len(words), WORDS_TOGETHER):
+            part = slice(start, start + WORDS_TOGETHER)
+            runs, which, lengths[part] = letter_runs(words[part])
+            keys = run_keys(runs)
             chance = np.full((len(keys), len(self.languages)), 1 / self.letters)
             for at in range(0, 2 * ORDER, 2):
                 chance = self._find(keys[:, at], 0.0) + self._find(keys[:, at + 1], 1.0) * chance
-            some = np.flatnonzero(lengths)
-            costs[some] = np.add.reduceat(-np.log(chance), np.cumsum(lengths[some]) - lengths[some])
+            some = np.flatnonzero(lengths[part])
+            if len(some):
+                costs[start + some] = np.add.reduceat(
+                    -np.log(chance)[which], np.cumsum(lengths[part])[some] - lengths[part][some])
         return costs, lengths
 
-
-class Identifier:
-    """Scores texts, remembering the costs of the words it has met."""
-
-    def __init__(self, models: ModelPart):
-        self.models = models
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.costs = np.empty((1024, len(self.models.languages)))
-        self.lengths = np.empty(1024)
-
-    def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter and language, and the letters of each text."""
-        if len(self.known) > WORDS:
-            self.forget()
-        split = [WORD.findall(t.lower()) for t in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        first = len(self.known)
-        if new:
-            costs, lengths = self.models.word_costs(new)
-            while first + len(new) > len(self.lengths):
-                self.costs = np.concatenate([self.costs, np.empty_like(self.costs)])
-                self.lengths = np.concatenate([self.lengths, np.empty_like(self.lengths)])
-            self.costs[first:first + len(new)] = costs
-            self.lengths[first:first + len(new)] = lengths
-            self.known.update(zip(new, range(first, first + len(new))))
-        totals = np.zeros((len(texts), len(self.models.languages)))
-        letters = np.zeros(len(texts))
-        for row, words in enumerate(split):
-            if words:
-                ids = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-                totals[row], letters[row] = self.costs[ids].sum(0), self.lengths[ids].sum()
+        words, which, sizes = split_words(texts)
+        costs, lengths = self.word_costs(words)
+        ends = np.cumsum(sizes)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for total, start, end in zip(totals, (ends - sizes).tolist(), ends.tolist()):
+            costs[which[start:end]].sum(0, out=total)
+        letters = np.diff(np.concatenate([[0], np.cumsum(lengths[which])])[ends], prepend=0).astype(float)
         return totals / np.maximum(letters, 1)[:, None], letters
 
-    def identify(self, texts: list[str]) -> pd.DataFrame:
+    def identify(self, texts: pa.Array) -> pd.DataFrame:
         entropy, letters = self.entropies(texts)
         best = entropy.argmin(1)
         lowest = entropy.min(1)
         weight = np.minimum(letters, LETTERS_WEIGHED)[:, None]
         score = 1 / np.exp((lowest[:, None] - entropy) * weight).sum(1)
-        names = np.array(self.models.languages, object)[best]
+        names = np.array(self.languages, object)[best]
         return pd.DataFrame({
             "lang_pred": np.where(letters > 0, names, UNKNOWN),
             "score": np.where(letters > 0, score, 0.0),
@@ -160,28 +190,24 @@ class Identifier:
         })
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, TEXTS_TOGETHER) for batch in batches for at in range(0, len(batch), TEXTS_TOGETHER))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words: dict[str, Counter] = {}
-
-    def counted() -> pa.RecordBatch:
-        grams: Counter = Counter()
-        for lang, found in words.items():
-            for word, n in found.items():
-                marked = padded(word)
-                for at in range(len(marked) - ORDER + 1):
-                    grams[lang, marked[at:at + ORDER]] += n
-        words.clear()
-        keys = list(grams)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-             pa.array(list(grams.values()), pa.int64())], ["lang", "gram", "n"])
-
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words.setdefault(lang, Counter()).update(WORD.findall(text.as_py().lower()))
-        if sum(map(len, words.values())) > WORDS:
-            yield counted()
-    yield counted()
+    for batch in _portions(batches):
+        languages, of, words, n = words_by_group(batch.column(0), batch.column(1))
+        for start in range(0, len(words), WORDS_TOGETHER):
+            part = slice(start, start + WORDS_TOGETHER)
+            runs, which, lengths = letter_runs(words[part])
+            pair, place = distinct(np.repeat(of[part], lengths) * len(runs) + which)
+            lang, run = np.divmod(pair, max(len(runs), 1))
+            letters = runs[run].astype(np.uint32).tobytes().decode("utf-32-le")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(languages, pa.string()).take(pa.array(lang)),
+                 pa.array([letters[i:i + ORDER] for i in range(0, len(letters), ORDER)], pa.string()),
+                 pa.array(np.bincount(place, np.repeat(n[part], lengths), len(pair)).astype(np.int64))],
+                ["lang", "gram", "n"])
 
 
 @dataclass
@@ -237,15 +263,18 @@ def _needed_keys(at: int, text: int):
         def keys() -> Iterator[pa.RecordBatch]:
             for chunk, found in words.items():
                 found = list(found)
-                several = [np.unique(word_keys(found[i:i + 50_000])[0]) for i in range(0, len(found), 50_000)]
+                several = [np.unique(run_keys(letter_runs(found[i:i + WORDS_TOGETHER])[0]))
+                           for i in range(0, len(found), WORDS_TOGETHER)]
                 key = np.unique(np.concatenate([np.empty(0, np.int64), *several]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), chunk)), pa.array(key)],
                                                  ["_chunk", "key"])
             words.clear()
 
-        for batch in batches:
-            for chunk, value in zip(batch.column(at).to_pylist(), batch.column(text)):
-                words.setdefault(chunk, set()).update(WORD.findall((value.as_py() or "").lower()))
+        for batch in _portions(batches):
+            chunks, of, found, _ = words_by_group(batch.column(at), batch.column(text))
+            ends = np.searchsorted(of, np.arange(len(chunks)), side="right").tolist()
+            for chunk, start, end in zip(chunks, [0, *ends], ends):
+                words.setdefault(chunk, set()).update(found[start:end])
             if sum(map(len, words.values())) > WORDS:
                 yield from keys()
         yield from keys()
@@ -268,13 +297,12 @@ def _scored(docs: DataFrame, models: LanguageModels, text: str) -> DataFrame:
 
     def scored(texts: pa.Table, entries: pa.Table) -> pa.Table:
         key = np.repeat(entries["key"].to_numpy(), pc.list_value_length(entries["at"]).to_numpy())
-        identifier = Identifier(ModelPart(languages, letters, key, *(
-            pc.list_flatten(entries[c]).to_numpy() for c in ("at", "value"))))
+        part = ModelPart(languages, letters, key, *(pc.list_flatten(entries[c]).to_numpy() for c in ("at", "value")))
         found = []
-        for at in range(0, len(texts), 256):
-            part = identifier.identify([t or "" for t in texts[text][at:at + 256].to_pylist()])
+        for at in range(0, len(texts), TEXTS_TOGETHER):
+            named = part.identify(texts[text].slice(at, TEXTS_TOGETHER).combine_chunks())
             found.append(pa.StructArray.from_arrays(
-                [pa.array(part[f.name], f.type, from_pandas=False) for f in kinds], fields=list(kinds)))
+                [pa.array(named[f.name], f.type, from_pandas=False) for f in kinds], fields=list(kinds)))
         return texts.drop_columns("_chunk").append_column("_found", pa.chunked_array(found, kinds))
 
     schema = docs.withColumn("_found", F.expr(
