@@ -147,3 +147,17 @@ def test_uploads_reach_a_fit_whole_and_several_at_a_time(monkeypatch):
     assert [[(u["upload_id"].iloc[0], len(u)) for u in part] for part in found] == [
         [("a", 3), ("b", 2)], [("c", 7)], [("d", 1)]]
     assert all(u["row_no"].is_monotonic_increasing for part in found for u in part)
+
+
+def test_loaded_trees_reach_their_rows_once_an_upload(spark):
+    feats = _planted_uploads(spark).persist()
+    fits = M.boosted_fits(feats)
+    # one upload has no fit
+    test = M.labelled_features(feats).filter("in_test").select(
+        "upload_id", "date", "row_no", F.col("sales").alias("actual"),
+        *[F.col(c).cast("double").alias(c) for c in M.INPUTS])
+    scored = M.score_loaded(test, fits.where("upload_id = 'planted'"))
+    assert "Join" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    want = fits.where("upload_id = 'planted'").select("test_row_no", "test_pred").first()
+    got = {r.row_no: r.prediction for r in scored.collect()}
+    assert got == pytest.approx(dict(zip(want.test_row_no, want.test_pred)), abs=1e-9) and len(got) == 60

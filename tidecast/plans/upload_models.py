@@ -434,10 +434,12 @@ def scaler_arrays(features: DataFrame) -> DataFrame:
 SCORED_SCHEMA = "upload_id string, date date, row_no bigint, actual double, prediction double"
 
 
-def _score_loaded_trees(pdf: pd.DataFrame) -> pd.DataFrame:
+def _score_loaded_trees(pdf: pd.DataFrame, loaded: pd.DataFrame) -> pd.DataFrame:
     """Score one upload's rows with its loaded trees, all rows at once."""
     from tidecast.models.gbm import BoostedFit
-    r = pdf.iloc[0]
+    if not len(loaded):
+        return pdf.iloc[:0].assign(prediction=0.0)[["upload_id", "date", "row_no", "actual", "prediction"]]
+    r = loaded.iloc[0]
     n_int, n_leaf = 2 ** BOOSTED_DEPTH - 1, 2 ** BOOSTED_DEPTH
     fit = BoostedFit(BOOSTED_DEPTH, BOOSTED_RATE, float(r["base"]),
                      np.asarray(r["feature"], dtype=np.int64).reshape(-1, n_int),
@@ -450,6 +452,15 @@ def _score_loaded_trees(pdf: pd.DataFrame) -> pd.DataFrame:
                          "prediction": pred})
 
 
+def score_loaded(test: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Predictions for the rows of ``test`` from their upload's loaded trees. An upload's
+    trees are sent to its rows once, not once for each row."""
+    parts = fit_partitions(test.sparkSession)
+    fits = loaded.select(F.col("upload_id").alias("fit_id"), "base", "feature", "threshold", "leaf")
+    return test.repartition(parts, "upload_id").groupBy("upload_id").cogroup(
+        fits.repartition(parts, "fit_id").groupBy("fit_id")).applyInPandas(_score_loaded_trees, SCORED_SCHEMA)
+
+
 def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save every upload's boosted trees and input scaler in a fit registry,
     load the latest boosted fit per upload back, and score the holdout with
@@ -469,11 +480,7 @@ def model_fit_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = labelled_features(feats).filter("in_test").select(
         "upload_id", "date", "row_no", F.col("sales").alias("actual"),
         *[F.col(c).cast("double").alias(c) for c in INPUTS])
-    params = loaded.select("upload_id", "base", "feature", "threshold", "leaf")
-    frame = test.join(params, "upload_id")
-    frame = frame.repartition(fit_partitions(spark), "upload_id")
-    scored = frame.groupBy("upload_id").applyInPandas(_score_loaded_trees, SCORED_SCHEMA)
-    m = backtest_metrics(scored, U.KEYS, U.ORDER, metrics=("rmse",))
+    m = backtest_metrics(score_loaded(test, loaded), U.KEYS, U.ORDER, metrics=("rmse",))
     info = loaded.select("upload_id", "family", "experiment", "fitted_at",
                          (F.size("leaf") / 2 ** BOOSTED_DEPTH).cast("int").alias("trees"))
     return info.join(m, "upload_id")
